@@ -4,8 +4,8 @@ One grouped aggregation computes, per tenant, the row count and the sums of
 every feature, feature product and feature-label product over the training
 rows. That pass is map-side combined, so it costs one scan of the training
 rows and a shuffle of one small row per tenant and partition. Each tenant's
-system (at most a few dozen unknowns) is then solved with NumPy inside
-``mapInPandas``, on the tiny moments table only.
+system (at most a few dozen unknowns) is then solved by array expressions on
+that one row, so fitting never leaves the JVM.
 
 A fitted model is a row of plain parameters: an intercept, one coefficient
 per feature in raw units, and optionally one additive effect per weekday.
@@ -15,20 +15,12 @@ recursive forecast fold seven steps inside one ``aggregate`` call.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# The solver runs in Python workers; ship its code with the task so executors
-# need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 KEY = "client_id"
 WEEKDAYS = 7
 # Ridge penalty on standardised features, per training row.
@@ -59,7 +51,7 @@ def moments(train: DataFrame, features: Sequence[str], label: str, weekday_colum
     d = len(x)
     cross = [x[i] * x[j] for i in range(d) for j in range(i, d)]
     return train.groupBy(KEY).agg(
-        F.count(F.lit(1)).alias("n"),
+        F.count(F.lit(1)).cast("double").alias("n"),
         F.array(*[F.sum(c) for c in x]).alias("sx"),
         F.array(*[F.sum(c) for c in cross]).alias("sxx"),
         F.array(*[F.sum(c * y) for c in x]).alias("sxy"),
@@ -67,27 +59,55 @@ def moments(train: DataFrame, features: Sequence[str], label: str, weekday_colum
     )
 
 
-def _solve(row, d: int, n_base: int, alpha: float) -> tuple[float, list[float], list[float]]:
-    n = float(row["n"])
-    mu = np.asarray(row["sx"], dtype=float) / n
-    upper = np.asarray(row["sxx"], dtype=float) / n
-    exx = np.zeros((d, d))
-    exx[np.triu_indices(d)] = upper
-    exx = exx + np.triu(exx, 1).T
-    ybar = float(row["sy"]) / n
-    cov = exx - np.outer(mu, mu)
-    cxy = np.asarray(row["sxy"], dtype=float) / n - mu * ybar
-    sd = np.sqrt(np.clip(np.diag(cov), 0.0, None))
-    keep = sd > 1e-9 * np.maximum(1.0, np.abs(mu))
-    beta = np.zeros(d)
-    if keep.any():
-        s = sd[keep]
-        corr = cov[np.ix_(keep, keep)] / np.outer(s, s)
-        rhs = cxy[keep] / s
-        std_beta = np.linalg.lstsq(corr + alpha * np.eye(int(keep.sum())), rhs, rcond=None)[0]
-        beta[keep] = std_beta / s
-    intercept = ybar - float(beta @ mu)
-    return intercept, beta[:n_base].tolist(), beta[n_base:].tolist()
+def _solve(m: DataFrame, d: int, n_base: int, alpha: float) -> DataFrame:
+    """Standardised ridge solve per moments row, as array expressions on the JVM.
+
+    The system (correlation matrix + alpha·I) is symmetric positive definite,
+    so Gauss-Jordan elimination without pivoting is stable; it runs as a fold
+    over the d pivots. Constant columns are replaced by identity rows with a
+    zero right-hand side, which gives them weight 0. Each stage is a small
+    SQL expression over arrays indexed by ``sequence(0, d - 1)``.
+    """
+    idx = f"sequence(0, {d - 1})"
+    upper = "least(i, j) * {d} - least(i, j) * (least(i, j) - 1) div 2 + abs(i - j)".format(d=d)
+    stage1 = m.selectExpr(
+        KEY, "n", "sxy", "sxx",
+        "transform(sx, v -> v / n) AS mu",
+        "sy / n AS ybar",
+    )
+    stage2 = stage1.selectExpr(
+        KEY, "n", "sxy", "mu", "ybar",
+        f"transform({idx}, i -> transform({idx}, j -> sxx[{upper}] / n - mu[i] * mu[j])) AS cov",
+    )
+    stage3 = stage2.selectExpr(
+        "*",
+        f"transform({idx}, i -> sqrt(greatest(cov[i][i], 0D))) AS sd",
+    ).selectExpr("*", f"transform({idx}, i -> sd[i] > 1e-9D * greatest(1D, abs(mu[i]))) AS keep")
+    system = (
+        f"transform({idx}, i -> concat("
+        f"transform({idx}, j -> CASE WHEN keep[i] AND keep[j] "
+        f"THEN cov[i][j] / (sd[i] * sd[j]) + IF(i = j, {float(alpha)!r}D, 0D) "
+        f"ELSE IF(i = j, 1D, 0D) END), "
+        f"array(IF(keep[i], (sxy[i] / n - mu[i] * ybar) / sd[i], 0D))))"
+    )
+    eliminate = (
+        f"aggregate({idx}, {system}, (m, k) -> transform(m, (row, i) -> IF(i = k, "
+        f"transform(row, x -> x / m[k][k]), "
+        f"zip_with(row, m[k], (a, b) -> a - row[k] / m[k][k] * b))))"
+    )
+    stage4 = stage3.selectExpr(KEY, "n", "mu", "ybar", "sd", "keep", f"{eliminate} AS solved")
+    stage5 = stage4.selectExpr(
+        KEY, "n", "mu", "ybar",
+        f"transform({idx}, i -> IF(keep[i], solved[i][{d}] / sd[i], 0D)) AS beta",
+    )
+    weekday = f"slice(beta, {n_base + 1}, {d - n_base})" if d > n_base else "CAST(array() AS array<double>)"
+    return stage5.selectExpr(
+        KEY,
+        "CAST(n AS bigint) AS train_rows",
+        "ybar - aggregate(zip_with(beta, mu, (b, u) -> b * u), 0D, (acc, v) -> acc + v) AS intercept",
+        f"slice(beta, 1, {n_base}) AS coefficients",
+        f"{weekday} AS weekday_coefficients",
+    )
 
 
 def fit(
@@ -104,16 +124,7 @@ def fit(
     """
     n_base = len(features)
     d = n_base + (WEEKDAYS if weekday_column else 0)
-
-    def solve_batches(batches):
-        for pdf in batches:
-            out = []
-            for row in pdf.to_dict("records"):
-                intercept, coef, wd = _solve(row, d, n_base, alpha)
-                out.append((row[KEY], int(row["n"]), intercept, coef, wd))
-            yield pd.DataFrame(out, columns=[f.name for f in PARAMS_SCHEMA.fields])
-
-    return moments(train, features, label, weekday_column).mapInPandas(solve_batches, PARAMS_SCHEMA)
+    return _solve(moments(train, features, label, weekday_column), d, n_base, alpha)
 
 
 def fixed(tenants: DataFrame, features: Sequence[str], weights: dict[str, float], intercept: float = 0.0) -> DataFrame:

@@ -23,19 +23,35 @@ ONE_HOT_COLUMNS = ["daypart_Breakfast", "daypart_Dinner", "daypart_Lunch"]
 DEMAND_FEATURES = ["day_of_week", *ONE_HOT_COLUMNS]
 
 
-def daypart_demand(operating: DataFrame) -> DataFrame:
+def shift_activity(operating: DataFrame) -> DataFrame:
+    """One row per tenant, date, daypart and employee code (null included) in operating hours.
+
+    ``bill_rows`` counts rows with a non-null bill id, repeats included;
+    ``distinct_bills`` counts distinct bill ids. Every staffing table (demand,
+    productivity, headcount, staffing origin) derives from this one
+    aggregation, so a staffing job scans the bills once; the distinct count is
+    planned as a two-level aggregation keyed first by bill id, which spreads a
+    large tenant over all tasks.
+    """
+    return operating.groupBy(KEY, F.col("bill_date").alias("date"), "daypart", "employee_id").agg(
+        F.count("bill_id").cast("bigint").alias("bill_rows"),
+        F.count_distinct("bill_id").cast("bigint").alias("distinct_bills"),
+    )
+
+
+def daypart_demand(activity: DataFrame) -> DataFrame:
     """Bills per tenant, date and daypart: non-null bill ids counted with repeats."""
-    return operating.groupBy(KEY, F.col("bill_date").alias("date"), "daypart").agg(
-        F.count("bill_id").cast("bigint").alias("total_bills"),
-    ).withColumn("day_of_week", day_of_week("date"))
+    return (
+        activity.groupBy(KEY, "date", "daypart")
+        .agg(F.sum("bill_rows").cast("bigint").alias("total_bills"))
+        .withColumn("day_of_week", day_of_week("date"))
+    )
 
 
-def employee_shift(operating: DataFrame) -> DataFrame:
+def employee_shift(activity: DataFrame) -> DataFrame:
     """Distinct bills each employee opened per tenant, date and daypart (null employees left out)."""
-    return (
-        operating.where(F.col("employee_id").isNotNull())
-        .groupBy(KEY, F.col("bill_date").alias("date"), "daypart", "employee_id")
-        .agg(F.count_distinct("bill_id").cast("bigint").alias("bills_per_employee"))
+    return activity.where(F.col("employee_id").isNotNull()).select(
+        KEY, "date", "daypart", "employee_id", F.col("distinct_bills").alias("bills_per_employee")
     )
 
 
@@ -44,9 +60,14 @@ def daypart_productivity(shifts: DataFrame) -> DataFrame:
     return shifts.groupBy(KEY, "daypart").agg(F.avg("bills_per_employee").alias("avg_bills_per_staff"))
 
 
-def headcount(operating: DataFrame) -> DataFrame:
+def headcount(activity: DataFrame) -> DataFrame:
     """Distinct employee codes per tenant in operating hours; a null code counts as one more."""
-    return operating.groupBy(KEY).agg(F.count_distinct(F.struct("employee_id")).cast("bigint").alias("headcount"))
+    return activity.groupBy(KEY).agg(F.count_distinct(F.struct("employee_id")).cast("bigint").alias("headcount"))
+
+
+def staffing_origin(activity: DataFrame) -> DataFrame:
+    """The latest operating-hours bill date per tenant."""
+    return activity.groupBy(KEY).agg(F.max("date").alias("staffing_origin"))
 
 
 def daypart_one_hot(demand: DataFrame) -> DataFrame:

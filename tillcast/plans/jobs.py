@@ -187,28 +187,28 @@ def sales_holdout_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 # Staffing tables ----------------------------------------------------------------
 
-def _operating(spark: SparkSession, folder: str) -> DataFrame:
-    return bill_ops.operating_hours(_bills(spark, folder))
+def _activity(spark: SparkSession, folder: str) -> DataFrame:
+    return staffing_plans.activity(_bills(spark, folder))
 
 
 def daypart_demand(spark: SparkSession, folder: str) -> DataFrame:
-    return demand.daypart_demand(_operating(spark, folder))
+    return demand.daypart_demand(_activity(spark, folder))
 
 
 def employee_shift(spark: SparkSession, folder: str) -> DataFrame:
-    return demand.employee_shift(_operating(spark, folder))
+    return demand.employee_shift(_activity(spark, folder))
 
 
 def daypart_productivity(spark: SparkSession, folder: str) -> DataFrame:
-    return demand.daypart_productivity(demand.employee_shift(_operating(spark, folder)))
+    return demand.daypart_productivity(demand.employee_shift(_activity(spark, folder)))
 
 
 def headcount(spark: SparkSession, folder: str) -> DataFrame:
-    return demand.headcount(_operating(spark, folder))
+    return demand.headcount(_activity(spark, folder))
 
 
 def daypart_one_hot(spark: SparkSession, folder: str) -> DataFrame:
-    return demand.daypart_one_hot(demand.daypart_demand(_operating(spark, folder)))
+    return demand.daypart_one_hot(demand.daypart_demand(_activity(spark, folder)))
 
 
 def future_slots(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,11 +216,10 @@ def future_slots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def productivity_join(spark: SparkSession, folder: str) -> DataFrame:
-    b = _bills(spark, folder)
-    operating = bill_ops.operating_hours(b)
-    slots = demand.future_slots(demand.last_observed_date(b))
-    productivity = demand.daypart_productivity(demand.employee_shift(operating))
-    return demand.productivity_join(slots, productivity, demand.headcount(operating)).select(
+    shifts = _activity(spark, folder)
+    slots = demand.future_slots(demand.staffing_origin(shifts))
+    productivity = demand.daypart_productivity(demand.employee_shift(shifts))
+    return demand.productivity_join(slots, productivity, demand.headcount(shifts)).select(
         KEY, "date", "daypart", "avg_bills_per_staff", "headcount"
     )
 

@@ -17,7 +17,7 @@ from tillcast.functions.metrics import holdout_metrics
 from tillcast.models import linear, store
 from tillcast.operators import forecast, sales
 from tillcast.operators.tenants import tenant_fanout, tenant_scan
-from tillcast.sources.sinks import write_tenant_csv
+from tillcast.sources.sinks import cut_lineage, write_tenant_csv
 
 KEY = "client_id"
 METRICS = ["mae", "mse", "rmse", "r2", "mape", "confidence_score"]
@@ -82,7 +82,7 @@ def sales_training(
     task = store.LEAK_FREE_SALES_TASK if leak_free else store.SALES_TASK
     daily = sales.daily_sales(selected_bills(configs, bills))
     if out.daily_csv or out.features_csv or out.models:
-        daily = daily.checkpoint()
+        daily = cut_lineage(daily, "daily")
     if out.daily_csv:
         write_tenant_csv(daily, out.daily_csv, sales.DAILY_COLUMNS[1:], ["date"])
     feats = sales.sales_features(daily, leak_free)
@@ -92,7 +92,7 @@ def sales_training(
     split = sales.holdout_split(sales.drop_warmup(feats))
     params = fit_sales_model(split)
     if out.models:
-        params = params.checkpoint()
+        params = cut_lineage(params, "params")
         store.save(store.linear_models(params, task, "ridge", sales.SALES_FEATURES), out.models)
         if out.published:
             store.publish(spark, out.models, out.published, task)
@@ -148,11 +148,11 @@ def sales_forecast(
     """
     daily = sales.daily_sales(selected_bills(configs, bills))
     if forecast_csv:
-        daily = daily.checkpoint()
+        daily = cut_lineage(daily, "daily")
     params = store.as_linear_params(store.load(spark, models_path, store.SALES_TASK, sales.SALES_FEATURES))
     result = forecast_with(daily, params)
     if forecast_csv:
-        result = result.checkpoint()
+        result = cut_lineage(result, "result")
         write_tenant_csv(result, forecast_csv, ["date", "predicted_sales"], ["date"])
     if report is not None:
         no_model = daily.select(KEY).distinct().join(params.select(KEY), KEY, "left_anti")

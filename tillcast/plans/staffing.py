@@ -19,7 +19,7 @@ from tillcast.models import cell_mean, store
 from tillcast.operators import demand
 from tillcast.operators.bills import operating_hours
 from tillcast.plans.sales import METRICS, selected_bills
-from tillcast.sources.sinks import write_tenant_parquet
+from tillcast.sources.sinks import cut_lineage, write_tenant_parquet
 
 KEY = "client_id"
 
@@ -33,9 +33,14 @@ class StaffingOutputs:
     plan: str | None = None
 
 
+def activity(bills: DataFrame) -> DataFrame:
+    """Shift activity of the operating-hours bills: the one bill-level pass of staffing."""
+    return demand.shift_activity(operating_hours(bills))
+
+
 def demand_split(bills: DataFrame) -> DataFrame:
     """Daypart demand rows with ``is_test`` on each tenant's 7 latest demand dates."""
-    return demand.demand_holdout_split(demand.daypart_demand(operating_hours(bills)))
+    return demand.demand_holdout_split(demand.daypart_demand(activity(bills)))
 
 
 def cell_mean_model(bills: DataFrame) -> DataFrame:
@@ -64,10 +69,10 @@ def demand_training(spark: SparkSession, configs: DataFrame, bills: DataFrame,
     out = out or StaffingOutputs()
     split = demand_split(selected_bills(configs, bills))
     if out.models:
-        split = split.checkpoint()
+        split = cut_lineage(split, "split")
     model = cell_mean.fit(split.where(~F.col("is_test")))
     if out.models:
-        model = model.checkpoint()
+        model = cut_lineage(model, "model")
         store.save(store.cell_models(model, store.DEMAND_TASK, demand.DEMAND_FEATURES), out.models)
         if out.published:
             store.publish(spark, out.models, out.published, store.DEMAND_TASK)
@@ -77,13 +82,12 @@ def demand_training(spark: SparkSession, configs: DataFrame, bills: DataFrame,
     return trained.join(metrics, KEY).select(KEY, "train_rows", "test_rows", *METRICS)
 
 
-def plan_rows(operating: DataFrame, origins: DataFrame, cells: DataFrame, min_staff: int = 1,
-              buffer: float = 1.0) -> DataFrame:
-    """Future slots with predicted bills, productivity, headcount and required staff."""
-    slots = demand.future_slots(origins)
+def plan_rows(shifts: DataFrame, cells: DataFrame, min_staff: int = 1, buffer: float = 1.0) -> DataFrame:
+    """Future slots with predicted bills, productivity, headcount and required staff, from shift activity."""
+    slots = demand.future_slots(demand.staffing_origin(shifts))
     predicted = cell_mean.predict(slots, cells, output="predicted_bills")
-    productivity = demand.daypart_productivity(demand.employee_shift(operating))
-    staff = demand.headcount(operating)
+    productivity = demand.daypart_productivity(demand.employee_shift(shifts))
+    staff = demand.headcount(shifts)
     joined = demand.productivity_join(predicted, productivity, staff)
     return joined.withColumn(
         "required_staff", required_staff("predicted_bills", "avg_bills_per_staff", "headcount", min_staff, buffer)
@@ -97,14 +101,14 @@ def staffing_plan(spark: SparkSession, configs: DataFrame, bills: DataFrame, cel
     With ``plan_path`` the plan is written partitioned by tenant, each
     tenant's rows sorted by date, then Breakfast, Lunch, Dinner.
     """
-    chosen = selected_bills(configs, bills)
-    operating = operating_hours(chosen)
-    origins = demand.last_observed_date(chosen)
-    rows = plan_rows(operating, origins, cells)
+    shifts = activity(selected_bills(configs, bills))
+    if plan_path:
+        shifts = cut_lineage(shifts, "shifts")
+    rows = plan_rows(shifts, cells)
     cols = ["date", "daypart", "day_of_week", "predicted_bills", "avg_bills_per_staff", "headcount",
             "required_staff"] if detailed else ["date", "daypart", "predicted_bills", "required_staff"]
     if plan_path:
-        rows = rows.checkpoint()
+        rows = cut_lineage(rows, "rows")
         write_tenant_parquet(rows.select(KEY, *cols, "slot"), plan_path, ["slot"])
     return rows.select(KEY, *cols)
 

@@ -41,3 +41,18 @@ def write_tenant_parquet(df: DataFrame, path: str, order: Sequence[str] = ()) ->
     if order:
         out = out.sortWithinPartitions(KEY, *order)
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(KEY).parquet(path)
+
+
+def cut_lineage(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` as Parquet to a fresh folder under the shared checkpoint root and reads it back.
+
+    Later actions start from the written files instead of recomputing the
+    plan, and a lost executor costs a re-read rather than a rerun from the
+    raw bills. Unlike ``DataFrame.checkpoint`` it computes the plan once.
+    """
+    from tillcast.session import run_folder
+
+    spark = df.sparkSession
+    path = run_folder(spark, f"stage-{name}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
