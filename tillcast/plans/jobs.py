@@ -15,10 +15,12 @@ from pyspark.sql import types as T
 from tillcast.models import cell_mean, store
 from tillcast.operators import bills as bill_ops
 from tillcast.operators import demand, forecast, sales, tenants
+from tillcast.plans import landing
 from tillcast.plans import sales as sales_plans
 from tillcast.plans import staffing as staffing_plans
 from tillcast.session import checkpoint_root, run_folder
 from tillcast.sources.sinks import read_tenant_csv, write_tenant_csv
+from tillcast.streaming import jobs as stream_jobs
 from tillcast.sources.tables import read_bill_updates, read_bills, read_tenant_configs, table_path
 
 KEY = "client_id"
@@ -377,3 +379,62 @@ def batch_predict(spark: SparkSession, folder: str) -> DataFrame:
         KEY, "date", "daypart", "day_of_week", "predicted_bills"
     )
 
+
+
+# Landing, change feed and incremental tables -------------------------------------------
+
+# Bills landed from this time on form the increment of the incremental daily-sales job.
+INCREMENT_CUTOFF = "2025-12-01 00:00:00"
+
+
+def bills_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Lands the bills into a keyed table partitioned by tenant (bad rows quarantined) and reads it back."""
+    checkpoint_root(spark)
+    root = run_folder(spark, "bills_landing")
+    landing.land_bills(_bills(spark, folder), f"{root}/landed", f"{root}/quarantine")
+    return landing.read_landed(spark, f"{root}/landed")
+
+
+def bills_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Builds the bill version table, merges the change feed into it, and returns the current bills."""
+    checkpoint_root(spark)
+    path = f"{run_folder(spark, 'bills_upsert')}/versions"
+    landing.create_version_table(_bills(spark, folder), path)
+    landing.apply_changes(spark, path, _updates(spark, folder))
+    return landing.read_current_bills(spark, path)
+
+
+def daily_sales_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores daily sales of bills landed before the cutoff, then adds the bills landed since."""
+    checkpoint_root(spark)
+    state = f"{run_folder(spark, 'daily_sales_incremental')}/state"
+    bills = _bills(spark, folder)
+    landing.update_daily_sales(spark, bills, state, until=INCREMENT_CUTOFF)
+    landing.update_daily_sales(spark, bills, state)
+    return landing.read_daily_sales(spark, state)
+
+
+def daily_sales_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the bills file through the running daily totals and returns the result table."""
+    checkpoint_root(spark)
+    root = run_folder(spark, "daily_sales_stream")
+    stream_jobs.run_daily_sales_stream(spark, folder, f"{root}/result", f"{root}/checkpoint", glob="bills.parquet")
+    return stream_jobs.read_daily_sales_result(spark, f"{root}/result")
+
+
+def daypart_demand_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the bills file through the running daypart counts and returns the result table."""
+    checkpoint_root(spark)
+    root = run_folder(spark, "daypart_demand_stream")
+    stream_jobs.run_daypart_demand_stream(spark, folder, f"{root}/result", f"{root}/checkpoint",
+                                          glob="bills.parquet")
+    return stream_jobs.read_daypart_demand_result(spark, f"{root}/result")
+
+
+def bill_changes_stream_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the change feed into the bill version table and returns the current bills."""
+    checkpoint_root(spark)
+    root = run_folder(spark, "bill_changes_stream_merge")
+    stream_jobs.run_bill_changes_stream(spark, _bills(spark, folder), folder, f"{root}/versions",
+                                        f"{root}/checkpoint", glob="bill_updates.parquet")
+    return landing.read_current_bills(spark, f"{root}/versions")
