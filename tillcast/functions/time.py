@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A valid open time: optional surrounding white space, YYYY-MM-DD, a space or
-# 'T', HH:MM:SS and optionally '.' with 1 to 6 fraction digits. Group 1 is the
-# date, group 2 the time of day with its fraction.
-OPEN_TIME_PATTERN = r"^\s*(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)\s*$"
+# A valid open time, once surrounding white space is trimmed: YYYY-MM-DD, a
+# space or 'T', HH:MM:SS and optionally '.' with 1 to 6 fraction digits.
+OPEN_TIME_PATTERN = r"\A\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?\z"
+# The white-space characters trimmed around an open time (those of the regex class \s).
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def _col(c) -> Column:
@@ -18,15 +19,12 @@ def _col(c) -> Column:
 def parse_open_time(c) -> Column:
     """Wall-clock ``timestamp_ntz`` of an open-time text, or null when it is not valid.
 
-    The layout is checked first; the cast then rejects impossible dates and
-    times (February 30, hour 24, minute 60). No time-zone shift is applied.
+    The layout is checked with one regular expression; the cast then rejects
+    impossible dates and times (February 30, hour 24, minute 60). No
+    time-zone shift is applied.
     """
-    text = _col(c).cast("string")
-    canonical = F.concat_ws(
-        " ",
-        F.regexp_extract(text, OPEN_TIME_PATTERN, 1),
-        F.regexp_extract(text, OPEN_TIME_PATTERN, 2),
-    )
+    text = F.btrim(_col(c).cast("string"), F.lit(WHITE_SPACE))
+    canonical = F.concat(F.substring(text, 1, 10), F.lit(" "), F.substring(text, 12, 15))
     return F.when(text.rlike(OPEN_TIME_PATTERN), canonical.try_cast("timestamp_ntz"))
 
 

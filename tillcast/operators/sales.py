@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.functions.money import to_units, units_to_cents
 from tillcast.functions.time import calendar_columns
 from tillcast.operators.bills import with_open_time
 
@@ -23,8 +24,6 @@ STD_WINDOW = 7
 WARMUP_ROWS = max(MEAN_WINDOWS) - 1
 HOLDOUT_DATES = 7
 HISTORY_TAIL = 30
-# Money is summed exactly in decimal; totals carry this many fraction digits.
-MONEY_SCALE = 6
 
 DAILY_COLUMNS = ["client_id", "date", "total_sales", "day_of_week", "month", "day_of_month", "week_of_year"]
 FEATURE_COLUMNS_IN_TABLE = [
@@ -54,23 +53,21 @@ def _by_date() -> Window:
     return Window.partitionBy(KEY).orderBy("date")
 
 
-def daily_sales(bills: DataFrame, money_scale: int = MONEY_SCALE) -> DataFrame:
+def daily_sales(bills: DataFrame) -> DataFrame:
     """Total bill amount per tenant and calendar date of the open time, with calendar attributes.
 
     Rows without a valid open time are left out; every other row counts,
     refunds and repeats included. An all-null day sums to 0. Only observed
-    dates appear. Amounts are summed as decimals, so the total does not
-    depend on row order, then rounded to cents.
+    dates appear. Amounts are summed as integer micro-units, so the total
+    does not depend on row order, then rounded to cents.
     """
-    money = F.col("bill_total").cast(f"decimal({14 + money_scale},{money_scale})")
     daily = (
         with_open_time(bills.select(KEY, "bill_open_date_time", "bill_total"))
         .where(F.col("bill_date").isNotNull())
         .groupBy(KEY, F.col("bill_date").alias("date"))
-        .agg(F.sum(money).alias("_total"))
+        .agg(F.sum(to_units(F.col("bill_total"))).alias("_total"))
     )
-    total = F.round(F.coalesce(F.col("_total"), F.lit(0).cast("decimal(1,0)")), 2).cast("double")
-    return daily.select(KEY, "date", total.alias("total_sales"), *calendar_columns("date"))
+    return daily.select(KEY, "date", units_to_cents(F.col("_total")).alias("total_sales"), *calendar_columns("date"))
 
 
 def _full_frame_mean(values: Column, frame: Window, n: int) -> Column:

@@ -19,7 +19,7 @@ from tillcast.plans import landing
 from tillcast.plans import sales as sales_plans
 from tillcast.plans import staffing as staffing_plans
 from tillcast.session import checkpoint_root, run_folder
-from tillcast.sources.sinks import read_tenant_csv, write_tenant_csv
+from tillcast.sources.sinks import cut_lineage, read_tenant_csv, write_tenant_csv
 from tillcast.streaming import jobs as stream_jobs
 from tillcast.sources.tables import read_bill_updates, read_bills, read_tenant_configs, table_path
 
@@ -268,9 +268,10 @@ def sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Trains and saves the sales models, then forecasts from the saved models."""
     checkpoint_root(spark)
     out = _sales_outputs(spark, "sales_forecast")
-    configs, bills = _configs(spark, folder), _bills(spark, folder)
-    sales_plans.sales_training(spark, configs, bills, out).count()
-    sales_plans.sales_forecast(spark, configs, bills, out.models, out.forecast_csv)
+    daily = sales.daily_sales(sales_plans.selected_bills(_configs(spark, folder), _bills(spark, folder)))
+    daily = cut_lineage(daily, "daily")
+    sales_plans.train_from_daily(spark, daily, out).count()
+    sales_plans.forecast_from_daily(spark, daily, out.models, out.forecast_csv)
     return read_tenant_csv(spark, out.forecast_csv, sales_plans.FORECAST_CSV_SCHEMA).select(
         KEY, "date", "predicted_sales"
     )
@@ -286,11 +287,12 @@ def demand_training(spark: SparkSession, folder: str) -> DataFrame:
 def _plan_from_saved_model(spark: SparkSession, folder: str, job: str, detailed: bool) -> DataFrame:
     checkpoint_root(spark)
     root = run_folder(spark, job)
-    configs, bills = _configs(spark, folder), _bills(spark, folder)
+    chosen = sales_plans.selected_bills(_configs(spark, folder), _bills(spark, folder))
+    shifts = cut_lineage(staffing_plans.activity(chosen), "shifts")
     out = staffing_plans.StaffingOutputs(models=f"{root}/models", plan=f"{root}/plan")
-    staffing_plans.demand_training(spark, configs, bills, out).count()
+    staffing_plans.train_from_shifts(spark, shifts, out).count()
     cells = staffing_plans.load_demand_cells(spark, out.models)
-    staffing_plans.staffing_plan(spark, configs, bills, cells, out.plan, detailed)
+    staffing_plans.plan_from_shifts(shifts, cells, out.plan, detailed)
     cols = ["date", "daypart", "day_of_week", "predicted_bills", "avg_bills_per_staff", "headcount",
             "required_staff"] if detailed else ["date", "daypart", "predicted_bills", "required_staff"]
     return spark.read.parquet(out.plan).select(KEY, *cols)

@@ -79,10 +79,17 @@ def sales_training(
     published copy that replaces only these tenants' models of this task.
     """
     out = out or SalesOutputs()
-    task = store.LEAK_FREE_SALES_TASK if leak_free else store.SALES_TASK
     daily = sales.daily_sales(selected_bills(configs, bills))
     if out.daily_csv or out.features_csv or out.models:
         daily = cut_lineage(daily, "daily")
+    return train_from_daily(spark, daily, out, leak_free)
+
+
+def train_from_daily(spark: SparkSession, daily: DataFrame, out: SalesOutputs | None = None,
+                     leak_free: bool = False) -> DataFrame:
+    """Sales training from an already built daily table (see :func:`sales_training`)."""
+    out = out or SalesOutputs()
+    task = store.LEAK_FREE_SALES_TASK if leak_free else store.SALES_TASK
     if out.daily_csv:
         write_tenant_csv(daily, out.daily_csv, sales.DAILY_COLUMNS[1:], ["date"])
     feats = sales.sales_features(daily, leak_free)
@@ -149,6 +156,12 @@ def sales_forecast(
     daily = sales.daily_sales(selected_bills(configs, bills))
     if forecast_csv:
         daily = cut_lineage(daily, "daily")
+    return forecast_from_daily(spark, daily, models_path, forecast_csv, report)
+
+
+def forecast_from_daily(spark: SparkSession, daily: DataFrame, models_path: str, forecast_csv: str | None = None,
+                        report: list | None = None) -> DataFrame:
+    """Forecasting from an already built daily table (see :func:`sales_forecast`)."""
     params = store.as_linear_params(store.load(spark, models_path, store.SALES_TASK, sales.SALES_FEATURES))
     result = forecast_with(daily, params)
     if forecast_csv:

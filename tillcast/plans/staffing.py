@@ -66,8 +66,13 @@ def cell_mean_demand_metrics(bills: DataFrame) -> DataFrame:
 def demand_training(spark: SparkSession, configs: DataFrame, bills: DataFrame,
                     out: StaffingOutputs | None = None) -> DataFrame:
     """Fits the demand model of every processed tenant, saves and publishes it, and scores its holdout."""
+    return train_from_shifts(spark, activity(selected_bills(configs, bills)), out)
+
+
+def train_from_shifts(spark: SparkSession, shifts: DataFrame, out: StaffingOutputs | None = None) -> DataFrame:
+    """Demand training from already built shift activity (see :func:`demand_training`)."""
     out = out or StaffingOutputs()
-    split = demand_split(selected_bills(configs, bills))
+    split = demand.demand_holdout_split(demand.daypart_demand(shifts))
     if out.models:
         split = cut_lineage(split, "split")
     model = cell_mean.fit(split.where(~F.col("is_test")))
@@ -104,6 +109,12 @@ def staffing_plan(spark: SparkSession, configs: DataFrame, bills: DataFrame, cel
     shifts = activity(selected_bills(configs, bills))
     if plan_path:
         shifts = cut_lineage(shifts, "shifts")
+    return plan_from_shifts(shifts, cells, plan_path, detailed)
+
+
+def plan_from_shifts(shifts: DataFrame, cells: DataFrame, plan_path: str | None = None,
+                     detailed: bool = False) -> DataFrame:
+    """The shift plan from already built shift activity (see :func:`staffing_plan`)."""
     rows = plan_rows(shifts, cells)
     cols = ["date", "daypart", "day_of_week", "predicted_bills", "avg_bills_per_staff", "headcount",
             "required_staff"] if detailed else ["date", "daypart", "predicted_bills", "required_staff"]

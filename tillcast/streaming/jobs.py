@@ -21,12 +21,12 @@ from pyspark.sql import types as T
 from tillcast import schemas
 from tillcast.functions.time import calendar_columns, day_of_week
 from tillcast.operators.bills import operating_hours, with_open_time
-from tillcast.operators.sales import DAILY_COLUMNS, MONEY_SCALE
+from tillcast.functions.money import to_units, units_to_cents
+from tillcast.operators.sales import DAILY_COLUMNS
 from tillcast.plans.landing import apply_changes, create_version_table
 from tillcast.sources.partitioned import path_exists, rewrite_partitions, touched_rows
 
 KEY = "client_id"
-MONEY = f"decimal({24 + MONEY_SCALE},{MONEY_SCALE})"
 
 
 def read_file_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str | None = None,
@@ -60,7 +60,7 @@ def _run(query_writer, checkpoint: str) -> None:
 DAILY_RESULT_SCHEMA = T.StructType(
     [
         T.StructField("date", T.DateType()),
-        T.StructField("amount", T.DecimalType(24 + MONEY_SCALE, MONEY_SCALE)),
+        T.StructField("amount", T.LongType()),
         T.StructField(KEY, T.StringType()),
         T.StructField("month", T.StringType()),
     ]
@@ -73,7 +73,7 @@ def run_daily_sales_stream(spark: SparkSession, source: str, result_path: str, c
     bills = read_file_stream(spark, source, schemas.BILLS, glob, max_files_per_trigger)
     valid = with_open_time(bills.select(KEY, "bill_open_date_time", "bill_total")).where(F.col("bill_date").isNotNull())
     totals = valid.groupBy(KEY, F.col("bill_date").alias("date")).agg(
-        F.coalesce(F.sum(F.col("bill_total").cast(MONEY)), F.lit(0).cast(MONEY)).cast(MONEY).alias("amount")
+        F.coalesce(F.sum(to_units(F.col("bill_total"))), F.lit(0).cast("bigint")).alias("amount")
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -85,7 +85,7 @@ def run_daily_sales_stream(spark: SparkSession, source: str, result_path: str, c
 def read_daily_sales_result(spark: SparkSession, result_path: str) -> DataFrame:
     table = spark.read.schema(DAILY_RESULT_SCHEMA).parquet(result_path)
     return table.select(
-        KEY, "date", F.round("amount", 2).cast("double").alias("total_sales"), *calendar_columns("date")
+        KEY, "date", units_to_cents(F.col("amount")).alias("total_sales"), *calendar_columns("date")
     ).select(*DAILY_COLUMNS)
 
 
