@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 KEY = "client_id"
 WEEKDAYS = 7
 # Ridge penalty on standardised features, per training row.
-DEFAULT_ALPHA = 1e-3
+DEFAULT_ALPHA = 1e-2
 
 PARAMS_SCHEMA = T.StructType(
     [
