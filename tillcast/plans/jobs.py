@@ -264,6 +264,12 @@ def leak_free_sales_training(spark: SparkSession, folder: str) -> DataFrame:
     return sales_plans.sales_training(spark, _configs(spark, folder), _bills(spark, folder), out, leak_free=True)
 
 
+def forecast_skips(spark: SparkSession, folder: str) -> DataFrame:
+    """Registry tenants the sales forecast skips, with the reason, so none is dropped silently."""
+    daily = sales.daily_sales(sales_plans.selected_bills(_configs(spark, folder), _bills(spark, folder)))
+    return sales_plans.skipped_tenants(daily)
+
+
 def sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Trains and saves the sales models, then forecasts from the saved models."""
     checkpoint_root(spark)
