@@ -25,6 +25,7 @@ from tillcast.functions.money import to_units, units_to_cents
 from tillcast.operators.sales import DAILY_COLUMNS
 from tillcast.plans.landing import apply_changes, create_version_table
 from tillcast.sources.partitioned import path_exists, rewrite_partitions, touched_rows
+from tillcast.sources.sinks import cut_lineage
 
 KEY = "client_id"
 
@@ -42,8 +43,12 @@ def read_file_stream(spark: SparkSession, folder: str, schema: T.StructType, glo
 
 def _upsert_totals(spark: SparkSession, batch: DataFrame, result_path: str, keys: list[str],
                    schema: T.StructType) -> None:
-    """Replaces the rows of ``keys`` present in ``batch`` inside their (tenant, month) partitions."""
-    updated = batch.withColumn("month", F.date_format("date", "yyyy-MM"))
+    """Replaces the rows of ``keys`` present in ``batch`` inside their (tenant, month) partitions.
+
+    The micro-batch is written once to the shared checkpoint root first, so
+    the stateful plan behind it is not executed again for each use below.
+    """
+    updated = cut_lineage(batch.withColumn("month", F.date_format("date", "yyyy-MM")), "stream-batch")
     existing = touched_rows(spark, result_path, schema, updated, [KEY, "month"])
     kept = existing.join(updated.select(*keys), keys, "left_anti")
     merged = kept.unionByName(updated.select(*[f.name for f in schema.fields]))
