@@ -5,8 +5,10 @@ streams keep exact running totals per key in Spark's checkpointed state
 store, with no watermark: a bill landing weeks late still updates its own
 day, and nothing is dropped for lateness. Every micro-batch emits the keys
 it changed with their full current values (update mode), and
-``foreachBatch`` writes them into a result table partitioned by tenant and
-month, rewriting only the partitions that hold changed keys. Because
+``foreachBatch`` writes them into a result table partitioned by month,
+rewriting only the months that hold changed keys: a batch mostly touches the
+current month, plus the old months of late bills, and one month of all
+tenants is one well-sized file rather than a tiny file per tenant. Because
 written values are totals rather than increments, a micro-batch replayed
 after a restart writes the same values again; the checkpoint makes every
 input file count once.
@@ -28,6 +30,7 @@ from tillcast.sources.partitioned import path_exists, rewrite_partitions, touche
 from tillcast.sources.sinks import cut_lineage
 
 KEY = "client_id"
+RESULT_PARTITIONS = ["month"]
 
 
 def read_file_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str | None = None,
@@ -43,16 +46,16 @@ def read_file_stream(spark: SparkSession, folder: str, schema: T.StructType, glo
 
 def _upsert_totals(spark: SparkSession, batch: DataFrame, result_path: str, keys: list[str],
                    schema: T.StructType) -> None:
-    """Replaces the rows of ``keys`` present in ``batch`` inside their (tenant, month) partitions.
+    """Replaces the rows of ``keys`` present in ``batch`` inside their month partitions.
 
     The micro-batch is written once to the shared checkpoint root first, so
     the stateful plan behind it is not executed again for each use below.
     """
     updated = cut_lineage(batch.withColumn("month", F.date_format("date", "yyyy-MM")), "stream-batch")
-    existing = touched_rows(spark, result_path, schema, updated, [KEY, "month"])
+    existing = touched_rows(spark, result_path, schema, updated, RESULT_PARTITIONS)
     kept = existing.join(updated.select(*keys), keys, "left_anti")
     merged = kept.unionByName(updated.select(*[f.name for f in schema.fields]))
-    rewrite_partitions(merged, result_path, [KEY, "month"], "stream-result")
+    rewrite_partitions(merged, result_path, RESULT_PARTITIONS, "stream-result")
 
 
 def _run(query_writer, checkpoint: str) -> None:
