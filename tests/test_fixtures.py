@@ -174,3 +174,11 @@ def test_metrics(spark, actual, predicted, expected):
         else:
             assert row[name] == pytest.approx(value, rel=1e-3)
     assert row["confidence_score"] == row["r2"]
+
+
+def test_align_features_fills_absent_and_drops_extra(spark):
+    rows = spark.createDataFrame([("c", D(2024, 1, 1), 2, 1, 7)],
+                                 "client_id string, date date, day_of_week int, daypart_Lunch int, extra int")
+    out = demand.align_features(rows, demand.DEMAND_FEATURES)
+    assert out.columns == ["client_id", "date", *demand.DEMAND_FEATURES]
+    assert tuple(out.collect()[0])[2:] == (2, 0, 0, 1)

@@ -76,6 +76,18 @@ def daypart_one_hot(demand: DataFrame) -> DataFrame:
     return demand.select(KEY, "date", "day_of_week", *indicators, "total_bills")
 
 
+def align_features(rows: DataFrame, features, keep=(KEY, "date")) -> DataFrame:
+    """Conforms encoded rows to a stored feature list: absent columns are 0, extra ones dropped.
+
+    Scoring rows may lack an indicator (a daypart never seen) or carry extra
+    ones; the model reads exactly its stored list, in its order, after the
+    ``keep`` columns.
+    """
+    present = set(rows.columns)
+    cols = [F.col(c) if c in present else F.lit(0).alias(c) for c in features]
+    return rows.select(*[c for c in keep if c in present], *cols)
+
+
 def demand_holdout_split(rows: DataFrame, n: int = HOLDOUT_DATES) -> DataFrame:
     """Marks rows on each tenant's n latest distinct demand dates as test rows."""
     w = Window.partitionBy(KEY).orderBy(F.col("date").desc())

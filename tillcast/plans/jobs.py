@@ -301,7 +301,7 @@ def _plan_from_saved_model(spark: SparkSession, folder: str, job: str, detailed:
     staffing_plans.plan_from_shifts(shifts, cells, out.plan, detailed)
     cols = ["date", "daypart", "day_of_week", "predicted_bills", "avg_bills_per_staff", "headcount",
             "required_staff"] if detailed else ["date", "daypart", "predicted_bills", "required_staff"]
-    return spark.read.parquet(out.plan).select(KEY, *cols)
+    return staffing_plans.read_plan(spark, out.plan, detailed).select(KEY, *cols)
 
 
 def staffing_plan(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,14 +12,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillcast.functions.metrics import holdout_metrics
-from tillcast.functions.staffing import required_staff
+from tillcast.functions.staffing import daypart_position, required_staff
 from tillcast.models import cell_mean, store
 from tillcast.operators import demand
 from tillcast.operators.bills import operating_hours
 from tillcast.plans.sales import METRICS, selected_bills
-from tillcast.sources.sinks import cut_lineage, write_tenant_parquet
+from tillcast.sources.sinks import cut_lineage, read_tenant_csv, write_tenant_csv
 
 KEY = "client_id"
 
@@ -103,8 +104,8 @@ def staffing_plan(spark: SparkSession, configs: DataFrame, bills: DataFrame, cel
                   plan_path: str | None = None, detailed: bool = False) -> DataFrame:
     """The 21-shift plan per processed tenant from a demand model given as a cell table.
 
-    With ``plan_path`` the plan is written partitioned by tenant, each
-    tenant's rows sorted by date, then Breakfast, Lunch, Dinner.
+    With ``plan_path`` the plan is written as CSV with a header, one folder
+    per tenant, rows sorted by date, then Breakfast, Lunch, Dinner.
     """
     shifts = activity(selected_bills(configs, bills))
     if plan_path:
@@ -120,10 +121,31 @@ def plan_from_shifts(shifts: DataFrame, cells: DataFrame, plan_path: str | None
             "required_staff"] if detailed else ["date", "daypart", "predicted_bills", "required_staff"]
     if plan_path:
         rows = cut_lineage(rows, "rows")
-        write_tenant_parquet(rows.select(KEY, *cols, "slot"), plan_path, ["slot"])
+        write_tenant_csv(rows, plan_path, cols, ["date", daypart_position("daypart")])
     return rows.select(KEY, *cols)
 
 
+PLAN_CSV_SCHEMA = T.StructType(
+    [
+        T.StructField("date", T.DateType()),
+        T.StructField("daypart", T.StringType()),
+        T.StructField("day_of_week", T.IntegerType()),
+        T.StructField("predicted_bills", T.DoubleType()),
+        T.StructField("avg_bills_per_staff", T.DoubleType()),
+        T.StructField("headcount", T.LongType()),
+        T.StructField("required_staff", T.LongType()),
+        T.StructField(KEY, T.StringType()),
+    ]
+)
+
+
+def read_plan(spark: SparkSession, path: str, detailed: bool = False) -> DataFrame:
+    """Reads a written plan back (CSV with header, one folder per tenant)."""
+    fields = [f for f in PLAN_CSV_SCHEMA.fields
+              if detailed or f.name in ("date", "daypart", "predicted_bills", "required_staff", KEY)]
+    return read_tenant_csv(spark, path, T.StructType(fields))
+
+
 def load_demand_cells(spark: SparkSession, models_path: str) -> DataFrame:
     """Cell table of the saved demand models."""
     return store.as_cells(store.load(spark, models_path, store.DEMAND_TASK, demand.DEMAND_FEATURES))

@@ -16,8 +16,11 @@ from pyspark.sql import types as T
 KEY = "client_id"
 
 
-def write_tenant_csv(df: DataFrame, path: str, columns: Sequence[str], order: Sequence[str]) -> None:
-    """One folder per tenant (``client_id=<id>``) holding a CSV file with a header, rows sorted by ``order``."""
+def write_tenant_csv(df: DataFrame, path: str, columns: Sequence[str], order: Sequence) -> None:
+    """One folder per tenant (``client_id=<id>``) holding a CSV file with a header, rows sorted by ``order``.
+
+    ``order`` holds column names or expressions over ``columns``.
+    """
     (
         df.select(KEY, *columns)
         .repartition(KEY)
@@ -35,14 +38,6 @@ def read_tenant_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return spark.read.schema(schema).option("header", True).csv(path)
 
 
-def write_tenant_parquet(df: DataFrame, path: str, order: Sequence[str] = ()) -> None:
-    """A Parquet table partitioned by tenant, one sorted file per tenant, replacing only the tenants written."""
-    out = df.repartition(KEY)
-    if order:
-        out = out.sortWithinPartitions(KEY, *order)
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(KEY).parquet(path)
-
-
 def cut_lineage(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` as Parquet to a fresh folder under the shared checkpoint root and reads it back.
 
