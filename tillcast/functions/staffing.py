@@ -13,13 +13,19 @@ OTHER = "Other"
 
 
 def daypart(hour, hours: dict | None = None) -> Column:
-    """Daypart name of an hour 0-23; a null hour is 'Other'."""
+    """Daypart name of an hour 0-23; a null hour is 'Other'.
+
+    The name is looked up in a 24-entry array built from the daypart hours,
+    so the hour (and the open-time parse behind it) is evaluated once.
+    """
     h = F.col(hour) if isinstance(hour, str) else hour
-    expr = None
+    by_hour = [OTHER] * 24
     for name, (lo, hi) in (hours or DAYPART_HOURS).items():
-        cond = h.between(lo, hi)
-        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-    return expr.otherwise(F.lit(OTHER))
+        for x in range(lo, hi + 1):
+            by_hour[x] = name
+    table = F.array(*[F.lit(name) for name in by_hour])
+    # get() is 0-based and gives null for a null or out-of-range hour.
+    return F.coalesce(F.get(table, h.cast("int")), F.lit(OTHER))
 
 
 def daypart_position(c) -> Column:
