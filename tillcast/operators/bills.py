@@ -78,11 +78,23 @@ def quarantine(bills: DataFrame) -> DataFrame:
 def _distinct_rows(bills: DataFrame) -> DataFrame:
     """Distinct bill rows over all columns with their multiplicity ``copies``.
 
-    Hash-partitioning on (client_id, bill_id) first lets both this grouping and
-    any later grouping by bill key reuse one shuffle; the key spreads a large
-    tenant over all partitions.
+    Rows are hash-partitioned once on (client_id, ``_spread``), where
+    ``_spread`` is the bill id, or a hash of the whole row when the id is
+    null, so that both this grouping and the later grouping by bill key reuse
+    one shuffle, a large tenant spreads over all partitions, and its rows
+    without a bill id do not all land in one task.
     """
-    return bills.repartition("client_id", "bill_id").groupBy(*BILL_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    # Hash only non-float columns, so rows equal for grouping (0.0 and -0.0 are
+    # equal there) always share a spread value.
+    spread = F.coalesce(
+        F.col("bill_id"), F.xxhash64("ingested_at", "bill_open_date_time", "bill_created_by", "business_day", "date_key")
+    )
+    return (
+        bills.withColumn("_spread", spread)
+        .repartition("client_id", "_spread")
+        .groupBy(*BILL_COLUMNS, "_spread")
+        .agg(F.count(F.lit(1)).alias("copies"))
+    )
 
 
 def validation_report(bills: DataFrame) -> DataFrame:
@@ -96,7 +108,7 @@ def validation_report(bills: DataFrame) -> DataFrame:
     late = F.col("_open").isNotNull() & (
         F.col("ingested_at") > F.col("_open") + F.make_dt_interval(secs=F.lit(LATE_AFTER_SECONDS))
     )
-    per_key = rows.groupBy("client_id", "bill_id").agg(
+    per_key = rows.groupBy("client_id", "bill_id", "_spread").agg(
         F.sum(copies).alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
         weighted(F.col("_open").isNull()).alias("invalid_open_time"),
@@ -125,7 +137,7 @@ def duplicate_bill_ids(bills: DataFrame) -> DataFrame:
     """Bill keys delivered more than once: copies, distinct versions and whether the total changed."""
     return (
         _distinct_rows(bills.where(F.col("bill_id").isNotNull()))
-        .groupBy("client_id", "bill_id")
+        .groupBy("client_id", "bill_id", "_spread")
         .agg(
             F.sum("copies").cast("bigint").alias("row_count"),
             F.count(F.lit(1)).cast("bigint").alias("versions"),
