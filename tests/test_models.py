@@ -96,3 +96,12 @@ def test_save_load_and_publish_replace_only_that_tenant(spark, tmp_path):
     published = {r.client_id: r.intercept for r in store.load(spark, shared, store.SALES_TASK).collect()}
     assert published["p1"] == 123.0
     assert published["p0"] == pytest.approx(before["p0"]) and published["p2"] == pytest.approx(before["p2"])
+
+
+def test_forecast_backtest_replays_recent_origins(spark):
+    out = sales_plans.forecast_backtest(_planted(spark), window=28).collect()
+    assert len(out) == 3
+    for r in out:
+        assert r.origins == 21
+        assert 0 < r.test_rows <= 21 * 7
+        assert r.mae < r.naive_mae

@@ -12,7 +12,7 @@ growth per step.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.time import day_of_week
@@ -64,7 +64,9 @@ def step_features(history: Column, target: Column) -> dict[str, Column]:
     """Serving features of the day ``target`` given the history array (predictions included)."""
     feats = {"day_of_week": day_of_week(target).cast("double"), "month": F.month(target).cast("double")}
     for n in LAGS:
-        feats[f"lag_{n}"] = F.element_at(history, -n)
+        # Null rather than an error for a history shorter than the lag: the
+        # optimizer may evaluate this before a filter on the history length.
+        feats[f"lag_{n}"] = F.try_element_at(history, F.lit(-n))
     for n in MEAN_WINDOWS:
         feats[f"rolling_mean_{n}"] = _mean_last(history, n)
     feats[f"rolling_std_{STD_WINDOW}"] = _std_last(history, STD_WINDOW)
@@ -81,11 +83,13 @@ def serving_features(state: DataFrame) -> DataFrame:
     return state.select(KEY, target.alias("date"), *cols)
 
 
-def recursive_forecast(state: DataFrame, params: DataFrame, features, horizon: int = HORIZON_DAYS) -> DataFrame:
-    """``horizon`` daily predictions per tenant, each fed back into the next step's features.
+def recursive_forecast(state: DataFrame, params: DataFrame, features, horizon: int = HORIZON_DAYS,
+                       with_origin: bool = False) -> DataFrame:
+    """``horizon`` daily predictions per state row, each fed back into the next step's features.
 
     ``params`` holds each tenant's linear model (intercept, coefficients over
-    ``features`` in order, optional weekday effects).
+    ``features`` in order, optional weekday effects). A tenant may have
+    several state rows (one per origin); ``with_origin`` keeps the origin.
     """
     joined = state.join(params.select(KEY, "intercept", "coefficients", "weekday_coefficients"), KEY)
 
@@ -98,6 +102,22 @@ def recursive_forecast(state: DataFrame, params: DataFrame, features, horizon: i
 
     folded = F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), F.col("history"), step)
     out = joined.select(KEY, "origin", F.slice(folded, -horizon, horizon).alias("_pred"))
-    return out.select(KEY, "origin", F.posexplode("_pred").alias("_pos", "predicted_sales")).select(
-        KEY, F.date_add("origin", F.col("_pos") + 1).alias("date"), "predicted_sales"
+    exploded = out.select(KEY, "origin", F.posexplode("_pred").alias("_pos", "predicted_sales"))
+    date = F.date_add("origin", F.col("_pos") + 1).alias("date")
+    if with_origin:
+        return exploded.select(KEY, "origin", date, "predicted_sales")
+    return exploded.select(KEY, date, "predicted_sales")
+
+
+def origin_states(usable: DataFrame, tail: int = HISTORY_TAIL, min_values: int = max(LAGS)) -> DataFrame:
+    """A forecast state at every usable date: the last ``tail`` totals up to and including it.
+
+    Used to replay forecasts from past origins. The history is a bounded
+    row frame of the tenant's date-ordered window, so no group is collected
+    whole.
+    """
+    w = Window.partitionBy(KEY).orderBy("date")
+    history = F.collect_list("total_sales").over(w.rowsBetween(1 - tail, 0))
+    return usable.select(KEY, F.col("date").alias("origin"), history.alias("history")).where(
+        F.size("history") >= min_values
     )

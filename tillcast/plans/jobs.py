@@ -270,6 +270,11 @@ def forecast_skips(spark: SparkSession, folder: str) -> DataFrame:
     return sales_plans.skipped_tenants(daily)
 
 
+def sales_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Recursive 7-day forecasts replayed from each tenant's recent origins, scored per tenant."""
+    return sales_plans.forecast_backtest(_daily(spark, folder))
+
+
 def sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Trains and saves the sales models, then forecasts from the saved models."""
     checkpoint_root(spark)

@@ -132,6 +132,40 @@ def fixed_forecast(daily: DataFrame, weights: dict[str, float]) -> DataFrame:
     return forecast.recursive_forecast(state, params, sales.SALES_FEATURES)
 
 
+def forecast_backtest(daily: DataFrame, window: int = 28, horizon: int = forecast.HORIZON_DAYS) -> DataFrame:
+    """Replays recursive forecasts from past origins and scores them against what happened.
+
+    Per tenant, a leak-free ridge model is fitted on usable rows before the
+    last ``window`` dates (its features end on the previous day, as serving
+    features do). Every usable date among the last ``window`` that still has
+    ``horizon`` rows after it is an origin: the forecast starts from the 30
+    values up to it. Predictions are compared with the daily totals of the
+    dates that were open. The lag_7 recursion from the same origins is scored
+    alongside as a baseline (``naive_mae``).
+    """
+    usable = usable_rows(daily)
+    positioned = sales.with_position(usable.select(KEY, "date", "total_sales"))
+    train = sales.with_position(usable_rows(daily, leak_free=True)).where(F.col("from_end") > window)
+    params = linear.fit(train, sales.SALES_FEATURES, "total_sales", linear.DEFAULT_ALPHA, "day_of_week")
+    states = forecast.origin_states(positioned.drop("from_end")).join(
+        positioned.select(KEY, F.col("date").alias("origin"), "from_end"), [KEY, "origin"]
+    ).where((F.col("from_end") > horizon) & (F.col("from_end") <= window))
+    states = states.drop("from_end")
+    actual = daily.select(KEY, "date", F.col("total_sales").alias("y"))
+    model = forecast.recursive_forecast(states, params, sales.SALES_FEATURES, horizon, with_origin=True)
+    naive_params = linear.fixed(params.select(KEY), sales.SALES_FEATURES, {"lag_7": 1.0})
+    naive = forecast.recursive_forecast(states, naive_params, sales.SALES_FEATURES, horizon, with_origin=True)
+    scored = model.join(naive.withColumnRenamed("predicted_sales", "naive"), [KEY, "origin", "date"]).join(
+        actual, [KEY, "date"]
+    )
+    metrics = holdout_metrics(scored, actual="y", predicted="predicted_sales")
+    extra = scored.groupBy(KEY).agg(
+        F.count_distinct("origin").cast("bigint").alias("origins"),
+        F.avg(F.abs(F.col("y") - F.col("naive"))).alias("naive_mae"),
+    )
+    return metrics.join(extra, KEY).select(KEY, "origins", "test_rows", *METRICS, "naive_mae")
+
+
 def seasonal_naive_forecast(daily: DataFrame) -> DataFrame:
     return fixed_forecast(daily, {"lag_7": 1.0})
 
