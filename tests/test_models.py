@@ -105,3 +105,14 @@ def test_forecast_backtest_replays_recent_origins(spark):
         assert r.origins == 21
         assert 0 < r.test_rows <= 21 * 7
         assert r.mae < r.naive_mae
+
+
+def test_ridge_demand_training_scores_the_same_holdout(spark, dirty_dir):
+    from tillcast.plans import jobs
+
+    ridge = {r.client_id: r for r in jobs.ridge_demand_training(spark, dirty_dir).collect()}
+    cells = {r.client_id: r for r in jobs.demand_training(spark, dirty_dir).collect()}
+    assert set(ridge) == set(cells)
+    for tenant, r in ridge.items():
+        assert (r.train_rows, r.test_rows) == (cells[tenant].train_rows, cells[tenant].test_rows)
+        assert r.mae >= 0 and r.confidence_score == r.r2

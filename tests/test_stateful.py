@@ -116,3 +116,29 @@ def test_change_feed_order_and_replay_do_not_matter(spark, tmp_path):
     assert got[("c", 9)] == (4.0, "insert")
     assert got[("a", 4)] == (7.0, "landed")
     assert got[("b", 2)] == (1.0, "landed")
+
+
+def test_change_feed_stream_in_several_batches_equals_batch_merge(spark, tmp_path):
+    bills = bills_frame(spark, ROWS)
+    changes = [
+        ("a", 1, "update", T(2024, 3, 5), "e7", 11.0, "2024-03-01 09:00:00"),
+        ("a", 2, "delete", T(2024, 3, 6), None, None, None),
+        ("a", 2, "update", T(2024, 3, 4), "e2", 6.0, "2024-03-01 12:00:00"),
+        ("c", 9, "insert", T(2024, 3, 7), "e1", 4.0, "2024-03-07 10:00:00"),
+        ("c", 9, "insert", T(2024, 3, 7), "e1", 4.0, "2024-03-07 10:00:00"),
+    ]
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    for i, record in enumerate(changes):
+        out = tmp_path / "scratch" / f"c{i}"
+        _updates(spark, [record]).coalesce(1).write.parquet(str(out))
+        next(out.glob("*.parquet")).rename(feed / f"{i:04d}.parquet")
+    table, ckpt = str(tmp_path / "versions"), str(tmp_path / "ckpt")
+    stream_jobs.run_bill_changes_stream(spark, bills, str(feed), table, ckpt, max_files_per_trigger=2)
+    stream_jobs.run_bill_changes_stream(spark, bills, str(feed), table, ckpt, max_files_per_trigger=2)
+    batch = str(tmp_path / "batch")
+    landing.create_version_table(bills, batch)
+    landing.apply_changes(spark, batch, _updates(spark, changes))
+    cols = ("client_id", "bill_id", "bill_total", "version_at", "source")
+    assert _rows(landing.read_current_bills(spark, table), *cols) == _rows(
+        landing.read_current_bills(spark, batch), *cols)

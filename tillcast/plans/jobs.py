@@ -234,6 +234,13 @@ def demand_holdout_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return staffing_plans.demand_holdout_predictions(_bills(spark, folder))
 
 
+def ridge_demand_training(spark: SparkSession, folder: str) -> DataFrame:
+    """Demand holdout metrics of registry tenants with the ridge backend instead of cell means."""
+    return staffing_plans.ridge_demand_training(
+        sales_plans.selected_bills(_configs(spark, folder), _bills(spark, folder))
+    )
+
+
 def cell_mean_demand_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return staffing_plans.cell_mean_demand_metrics(_bills(spark, folder))
 

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from tillcast.functions.metrics import holdout_metrics
 from tillcast.functions.staffing import daypart_position, required_staff
-from tillcast.models import cell_mean, store
+from tillcast.models import cell_mean, linear, store
 from tillcast.operators import demand
 from tillcast.operators.bills import operating_hours
 from tillcast.plans.sales import METRICS, selected_bills
@@ -88,6 +88,27 @@ def train_from_shifts(spark: SparkSession, shifts: DataFrame, out: StaffingOutpu
     return trained.join(metrics, KEY).select(KEY, "train_rows", "test_rows", *METRICS)
 
 
+def ridge_demand_training(bills: DataFrame) -> DataFrame:
+    """Demand training with the per-tenant ridge backend on the one-hot demand features.
+
+    Weekday effects are added to the numeric weekday, so the model can follow
+    a weekly profile; unlike the cell means it has no weekday × daypart
+    interaction. Same report as :func:`demand_training`.
+    """
+    encoded = _encode_split(demand_split(bills))
+    params = linear.fit(encoded.where(~F.col("is_test")), demand.DEMAND_FEATURES, "total_bills",
+                        weekday_column="day_of_week")
+    scored = linear.predict(encoded.where(F.col("is_test")), params, demand.DEMAND_FEATURES, "day_of_week")
+    metrics = holdout_metrics(scored, actual="total_bills", predicted="prediction")
+    return params.select(KEY, "train_rows").join(metrics, KEY).select(KEY, "train_rows", "test_rows", *METRICS)
+
+
+def _encode_split(split: DataFrame) -> DataFrame:
+    """One-hot demand rows that keep their holdout flag."""
+    indicators = [(F.col("daypart") == c.split("_", 1)[1]).cast("int").alias(c) for c in demand.ONE_HOT_COLUMNS]
+    return split.select(KEY, "date", "day_of_week", *indicators, "total_bills", "is_test")
+
+
 def plan_rows(shifts: DataFrame, cells: DataFrame, min_staff: int = 1, buffer: float = 1.0) -> DataFrame:
     """Future slots with predicted bills, productivity, headcount and required staff, from shift activity."""
     slots = demand.future_slots(demand.staffing_origin(shifts))
@@ -101,7 +122,8 @@ def plan_rows(shifts: DataFrame, cells: DataFrame, min_staff: int = 1, buffer: f
 
 
 def staffing_plan(spark: SparkSession, configs: DataFrame, bills: DataFrame, cells: DataFrame,
-                  plan_path: str | None = None, detailed: bool = False) -> DataFrame:
+                  plan_path: str | None = None, detailed: bool = False, min_staff: int = 1,
+                  buffer: float = 1.0) -> DataFrame:
     """The 21-shift plan per processed tenant from a demand model given as a cell table.
 
     With ``plan_path`` the plan is written as CSV with a header, one folder
@@ -110,13 +132,17 @@ def staffing_plan(spark: SparkSession, configs: DataFrame, bills: DataFrame, cel
     shifts = activity(selected_bills(configs, bills))
     if plan_path:
         shifts = cut_lineage(shifts, "shifts")
-    return plan_from_shifts(shifts, cells, plan_path, detailed)
+    return plan_from_shifts(shifts, cells, plan_path, detailed, min_staff, buffer)
 
 
 def plan_from_shifts(shifts: DataFrame, cells: DataFrame, plan_path: str | None = None,
-                     detailed: bool = False) -> DataFrame:
-    """The shift plan from already built shift activity (see :func:`staffing_plan`)."""
-    rows = plan_rows(shifts, cells)
+                     detailed: bool = False, min_staff: int = 1, buffer: float = 1.0) -> DataFrame:
+    """The shift plan from already built shift activity (see :func:`staffing_plan`).
+
+    ``buffer`` scales predicted demand before rounding up (1.1 plans 10% extra);
+    ``min_staff`` is the lower bound of every shift.
+    """
+    rows = plan_rows(shifts, cells, min_staff, buffer)
     cols = ["date", "daypart", "day_of_week", "predicted_bills", "avg_bills_per_staff", "headcount",
             "required_staff"] if detailed else ["date", "daypart", "predicted_bills", "required_staff"]
     if plan_path:
