@@ -39,6 +39,27 @@ def shift_activity(operating: DataFrame) -> DataFrame:
     )
 
 
+def shift_activity_of_bills(bills: DataFrame) -> DataFrame:
+    """:func:`shift_activity` of the operating-hours rows of raw bills, parsing each open time once.
+
+    Rows outside operating hours are grouped too and their groups dropped
+    after the aggregation; filtering them first would make Spark parse every
+    open time again inside the filter.
+    """
+    timed = with_open_time(bills.select(KEY, "bill_id", "bill_created_by", "bill_open_date_time"))
+    return (
+        timed.withColumn("daypart", daypart("hour"))
+        .groupBy(KEY, F.col("bill_date").alias("date"), "daypart", F.col("bill_created_by").alias("employee_id"))
+        .agg(
+            F.count("bill_id").cast("bigint").alias("bill_rows"),
+            F.count_distinct("bill_id").cast("bigint").alias("distinct_bills"),
+            F.max(F.col("daypart") != OTHER).alias("_in_hours"),
+        )
+        .where(F.col("_in_hours"))
+        .drop("_in_hours")
+    )
+
+
 def daypart_demand(activity: DataFrame) -> DataFrame:
     """Bills per tenant, date and daypart: non-null bill ids counted with repeats."""
     return (

@@ -61,11 +61,14 @@ def daily_sales(bills: DataFrame) -> DataFrame:
     dates appear. Amounts are summed as integer micro-units, so the total
     does not depend on row order, then rounded to cents.
     """
+    # Rows without a valid time form one null-date group per tenant, dropped
+    # after the aggregation: a filter on the parsed date before it would make
+    # Spark parse every open time twice (once in the filter, once for the key).
     daily = (
         with_open_time(bills.select(KEY, "bill_open_date_time", "bill_total"))
-        .where(F.col("bill_date").isNotNull())
         .groupBy(KEY, F.col("bill_date").alias("date"))
-        .agg(F.sum(to_units(F.col("bill_total"))).alias("_total"))
+        .agg(F.sum(to_units(F.col("bill_total"))).alias("_total"), F.count("bill_date").alias("_dated"))
+        .where(F.col("_dated") > 0)
     )
     return daily.select(KEY, "date", units_to_cents(F.col("_total")).alias("total_sales"), *calendar_columns("date"))
 

@@ -18,7 +18,6 @@ from tillcast.functions.metrics import holdout_metrics
 from tillcast.functions.staffing import daypart_position, required_staff
 from tillcast.models import cell_mean, linear, store
 from tillcast.operators import demand
-from tillcast.operators.bills import operating_hours
 from tillcast.plans.sales import METRICS, selected_bills
 from tillcast.sources.sinks import cut_lineage, read_tenant_csv, write_tenant_csv
 
@@ -36,7 +35,7 @@ class StaffingOutputs:
 
 def activity(bills: DataFrame) -> DataFrame:
     """Shift activity of the operating-hours bills: the one bill-level pass of staffing."""
-    return demand.shift_activity(operating_hours(bills))
+    return demand.shift_activity_of_bills(bills)
 
 
 def demand_split(bills: DataFrame) -> DataFrame:
