@@ -113,12 +113,11 @@ def pack_rows(lengths: DataFrame, buckets: int = BUCKETS, batch_tokens: int = BA
             .drop("_lane", "_place"))
 
 
-def pack_documents(docs: DataFrame) -> DataFrame:
+def pack_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Batches for all documents, by their length in tokens."""
-    lengths = cut_lineage(add_token_counts(docs.select("doc_id", "text")).select("doc_id", "n_tokens"), "lengths")
-    return pack_rows(lengths)
+    return pack_rows(cut_lineage(add_token_counts(docs.select("doc_id", "text")).select("doc_id", "n_tokens"), "lengths"))
 
 
 def packing_job(spark: SparkSession, folder: str) -> DataFrame:
     """The training batch of every document."""
-    return pack_documents(spark.read.parquet(table_path(folder, "documents")))
+    return pack_documents(spark, spark.read.parquet(table_path(folder, "documents")), folder)
