@@ -22,44 +22,49 @@ from tillcast.llm.units import text_slices
 from tillcast.sources.sinks import cut_lineage
 from tillcast.sources.tables import table_path
 
-# One line pair in this many ends a chunk.
-CUT_EVERY = 2
 MIN_LINES = 2
 # A line of at least this many words is a passage by itself.
 LONG_LINE_WORDS = 50
-_DOC, _KEY = "_chunk_doc", "_chunk_key"
+_DOC, _KEY, _SPANS = "_chunk_doc", "_chunk_key", "_chunk_spans"
 
 
 def chunk_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, end, hash) of the chunks that may repeat: two lines or more, or one long line.
 
+    A chunk ends where the rolling hash of a line and the one before it is
+    lower than those around it, so two ends are never next to each other.
     Spans count characters and include the line end after the last line, if any.
     """
-    spans, start, at, lines, previous = [], 0, 0, 0, 0
-
-    def close(end: int) -> None:
-        nonlocal start, lines
-        if lines >= MIN_LINES:
-            spans.append((start, end, _hash(text[start:end].rstrip("\n"))))
-        start, lines = end, 0
+    spans: list[tuple[int, int, int]] = []
+    ends, hashes = [0], []
+
+    def cut() -> None:
+        rolling = [_pair_hash(a, b) for a, b in zip([0, *hashes], hashes)]
+        start = 0
+        for i in range(1, len(hashes) + 1):
+            last = i == len(hashes)
+            if last or 1 < i and rolling[i - 1] < rolling[i - 2] and rolling[i - 1] <= rolling[i]:
+                if i - start >= MIN_LINES:
+                    spans.append((ends[start], ends[i], _hash(text[ends[start]:ends[i]].rstrip("\n"))))
+                start = i
 
     for line in text.split("\n"):
-        end = min(at + len(line) + 1, len(text))
+        end = min(ends[-1] + len(line) + 1, len(text))
         if line.count(" ") >= LONG_LINE_WORDS - 1:
-            close(at)
-            spans.append((at, end, _hash(line)))
-            start, previous = end, 0
+            cut()
+            spans.append((ends[-1], end, _hash(line)))
+            ends, hashes = [end], []
         else:
-            value = xxhash.xxh3_64_intdigest(line)
-            lines += 1
-            if lines >= MIN_LINES and xxhash.xxh3_64_intdigest(previous.to_bytes(8, "little"), value) % CUT_EVERY == 0:
-                close(end)
-            previous = value
-        at = end
-    close(len(text))
+            ends.append(end)
+            hashes.append(xxhash.xxh3_64_intdigest(line))
+    cut()
     return spans
 
 
+def _pair_hash(previous: int, line: int) -> int:
+    return xxhash.xxh3_64_intdigest(previous.to_bytes(8, "little"), line)
+
+
 def _hash(chunk: str) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(chunk)).astype(np.int64))
 
@@ -103,7 +108,7 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     change together. Null and empty texts stay as they are, and a text of one
     short line is never touched. A text made up of repeated passages only becomes empty.
     """
-    others = [c for c in docs.columns if c not in (_DOC, _KEY, "removed_chunks")]
+    others = [c for c in docs.columns if c not in (_DOC, _KEY, _SPANS, "removed_chunks")]
     keyed = docs.select(*[F.col(f"`{c}`") for c in others], F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias(_DOC),
                         F.xxhash64("doc_id", "text").alias(_KEY))
     chunks = cut_lineage(keyed.select(_DOC, _KEY, "text").where("text is not null").mapInArrow(
@@ -113,16 +118,16 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     found = chunks.join(repeated, "hash").withColumn("again", place != F.col("first")).drop("first")
 
     def by_document(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(_KEY, _DOC).agg(F.collect_list(F.struct("start", "end", "hash")).alias("spans"))
+        return rows.groupBy(_KEY, _DOC).agg(F.collect_list(F.struct("start", "end", "hash")).alias(_SPANS))
 
     cut = keyed.join(by_document(found), [_KEY, _DOC]).select(
-        F.explode(F.arrays_zip(F.col("spans.hash").alias("hash"), _cut("text", "spans").alias("piece"))).alias("p"))
+        F.explode(F.arrays_zip(F.col(f"{_SPANS}.hash").alias("hash"), _cut("text", _SPANS).alias("piece"))).alias("p"))
     same = (cut.groupBy("p.hash").agg(F.min("p.piece").alias("low"), F.max("p.piece").alias("high"))
             .where("low = high").select("hash"))
     removals = by_document(found.where("again").join(same, "hash"))
     return keyed.join(removals, [_KEY, _DOC], "left").select(
-        *[_without("text", "spans").alias("text") if c == "text" else F.col(f"`{c}`") for c in others],
-        F.coalesce(F.size("spans"), F.lit(0)).alias("removed_chunks"))
+        *[_without("text", _SPANS).alias("text") if c == "text" else F.col(f"`{c}`") for c in others],
+        F.coalesce(F.size(_SPANS), F.lit(0)).alias("removed_chunks"))
 
 
 def line_chunks_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,9 +30,11 @@ from tillcast.sources.tables import table_path
 # The most common shingles, whose counts order the prefixes: a list of fixed size, so that every worker can hold it.
 # Shingles outside it count as rare. It steers the amount of work only, never the result.
 COMMON = 200_000
-MAX_SHARED = 4
-# Comparing two sets costs about as much as listing this many shingle entries.
-COMPARE_COST = 20.0
+MAX_SHARED = 8
+# Comparing two sets, which means fetching them, costs about as much as listing this many shingle entries.
+COMPARE_COST = 100.0
+# Sets expected to hold a shingle that is not among the common ones: some of those repeat in a few texts.
+RARE_COUNT = 1.1
 _ROW = "_near_row"
 
 
@@ -96,10 +98,10 @@ def _signatures(keyed: DataFrame, words: int, percent: int) -> DataFrame:
                     found = shingle_set(text, words)
                     prefix, demand, weight = found, 0, 0.0
                     if len(found):
-                        counts = np.ones(len(found))
+                        counts = np.full(len(found), RARE_COUNT)
                         if len(shingles):
                             at = np.minimum(np.searchsorted(shingles, found), len(shingles) - 1)
-                            counts = np.where(shingles[at] == found, texts_with[at], 1)
+                            counts = np.where(shingles[at] == found, texts_with[at], RARE_COUNT)
                         order = np.argsort(counts, kind="stable")
                         length, demand = choose_prefix(counts[order], len(found), percent)
                         prefix, weight = found[order[:length]], float(np.mean(np.log(counts)))
@@ -120,8 +122,8 @@ def _signatures(keyed: DataFrame, words: int, percent: int) -> DataFrame:
         run, f"doc_id {kind}, {_ROW} bigint, n_shingles bigint, class bigint, prefix array<bigint>, demand int, typical float")
 
 
-def _sets(keyed: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """(``class``, ``shingles``) of the classes in ``wanted``, computed from the text of one row of each."""
+def _sets(keyed: DataFrame, pairs: DataFrame, classes: DataFrame, words: int) -> DataFrame:
+    """(``class``, ``shingles``) of all classes in ``pairs``, computed from the text of one row of each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,6 +132,8 @@ def _sets(keyed: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
                     batch.column(0).slice(start, len(texts)),
                     pa.array([shingle_set(t, words).tobytes() for t in texts], pa.binary())], names=["class", "shingles"])
 
+    named = pairs.select(F.col("a").alias("class")).union(pairs.select(F.col("b").alias("class"))).distinct()
+    wanted = cut_lineage(classes.select("class", _ROW).join(named, "class"), "compared-classes")
     rows = keyed.select(_ROW, "text").join(wanted, _ROW).select("class", "text")
     return cut_lineage(rows.mapInArrow(run, "class bigint, shingles binary"), "shingle-sets").dropDuplicates(["class"])
 
@@ -172,32 +176,37 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     """
     keyed = docs.select("doc_id", "text").withColumn(_ROW, F.xxhash64("doc_id", "text"))
     rows = cut_lineage(_signatures(keyed, words, percent), "shingle-prefixes")
-    classes = rows.where("n_shingles > 0").groupBy("class").agg(
-        F.min(_ROW).alias(_ROW), F.first("n_shingles").alias("n"), F.first("demand").alias("demand"),
-        F.first("typical").alias("typical"), F.first("prefix").alias("prefix"))
-    entries = classes.select("class", _ROW, "n", "demand", "typical", F.explode("prefix").alias("shingle"))
-    held = entries.groupBy("shingle").agg(
-        F.max(F.struct("typical", "class", "n", "demand")).alias("hub"), F.count("*").alias("sets")).where("sets > 1")
-    shared = cut_lineage(entries.join(held.drop("sets"), "shingle"), "shared-shingles")
-    sets = _sets(keyed, shared.select("class", _ROW).distinct(), words)
-
-    with_hub = shared.where("class != hub.class").select(
+    filled = rows.where("n_shingles > 0")
+    classes = cut_lineage(filled.groupBy("class").agg(
+        F.min(_ROW).alias(_ROW), F.min("n_shingles").alias("n"), F.min("demand").alias("demand"),
+        F.min("typical").alias("typical")), "shingle-classes")
+    entries = (filled.select("class", "prefix").dropDuplicates(["class"])
+               .select("class", F.explode("prefix").alias("shingle")).repartition("shingle"))
+    several = entries.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1").select("shingle")
+    shared = cut_lineage(entries.join(several, "shingle"), "shared-shingles").join(classes.drop(_ROW), "class")
+
+    hubs = shared.groupBy("shingle").agg(F.max(F.struct("typical", "class", "n", "demand")).alias("hub"))
+    with_hub = shared.join(hubs, "shingle").where("class != hub.class").select(
         F.col("hub.class").alias("a"), F.col("class").alias("b"), F.col("hub.n").alias("n_a"), F.col("n").alias("n_b"),
         F.least("demand", "hub.demand").alias("demand"))
-    links = cut_lineage(_alike(_candidates(with_hub, percent), sets, percent), "hub-links")
+    pairs = cut_lineage(_candidates(with_hub, percent), "hub-pairs")
+    links = cut_lineage(_alike(pairs, _sets(keyed, pairs, classes, words), percent), "hub-links")
     groups = connected_components(links)
 
-    grouped = shared.select("shingle", "class", "n", "demand").join(
-        groups.withColumnRenamed("node", "class"), "class", "left").withColumn("grp", F.coalesce("component", "class"))
+    grouped = shared.join(groups.withColumnRenamed("node", "class"), "class", "left").select(
+        "shingle", "class", "n", "demand", F.coalesce("component", "class").alias("grp"))
     mixed = grouped.groupBy("shingle").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low != high")
-    open_ = cut_lineage(grouped.join(mixed.select("shingle"), "shingle").drop("component"), "open-shingles")
-    one, two = (open_.select("shingle", F.col("class").alias(c), F.col("n").alias(f"n_{c}"), F.col("demand").alias(f"d_{c}"),
+    apart = cut_lineage(grouped.join(mixed.select("shingle"), "shingle"), "open-shingles")
+    one, two = (apart.select("shingle", F.col("class").alias(c), F.col("n").alias(f"n_{c}"), F.col("demand").alias(f"d_{c}"),
                              F.col("grp").alias(f"g_{c}")) for c in "ab")
     sizes = F.col("n_a") * 100 >= F.col("n_b") * percent
-    matches = one.join(two, (one.shingle == two.shingle) & (F.struct("n_a", "a") < F.struct("n_b", "b")) & sizes
-                       & (F.col("g_a") != F.col("g_b"))).select(
+    # The smaller set comes first, equal sizes in the order of their classes.
+    ordered = (F.col("n_a") < F.col("n_b")) | (F.col("n_a") == F.col("n_b")) & (F.col("a") < F.col("b"))
+    matches = one.join(two, (one.shingle == two.shingle) & ordered & sizes & (F.col("g_a") != F.col("g_b"))).select(
         "a", "b", "n_a", "n_b", F.least("d_a", "d_b").alias("demand"))
-    more = _alike(_candidates(matches, percent), sets, percent)
+    known = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    more = cut_lineage(_candidates(matches, percent).join(known, ["a", "b"], "left_anti"), "other-pairs")
+    more = _alike(more, _sets(keyed, more, classes, words), percent)
     groups = connected_components(cut_lineage(links.union(more), "links"))
 
     labelled = rows.select("doc_id", "n_shingles", "class").join(
@@ -215,5 +224,5 @@ def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents without near duplicates: of each group the one with the smallest id stays."""
     groups = near_duplicate_groups(docs)
-    dropped = groups.where("doc_id != component_id").select("doc_id").distinct()
+    dropped = cut_lineage(groups.where("doc_id != component_id").select("doc_id").distinct(), "near-duplicates")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)

@@ -165,22 +165,26 @@ def fit_severity(docs: DataFrame, grades: DataFrame, sample: int = SAMPLE, featu
     return SeverityModel(dict(zip(names, weights.tolist())), tuple(thresholds.tolist()))
 
 
-def add_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
-    """Adds ``severity`` (expected grade) and ``toxicity`` (probability of any grade above 0) to every row.
-
-    A null text counts as empty. Columns of these names are replaced; all others stay as they are.
-    """
+def _reach(model: SeverityModel):
+    """Column function from a text to (severity, toxicity)."""
 
     @F.pandas_udf("severity double, toxicity double")
     def reach(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         score = model.scorer()
         for texts in batches:
-            scores = np.array([score(t or "") for t in texts], float)
-            reached = model.reach(scores)
+            reached = model.reach(np.array([score(t or "") for t in texts], float))
             yield pd.DataFrame({"severity": reached.sum(axis=1), "toxicity": reached[:, 0]})
 
-    return (docs.drop("severity", "toxicity").withColumn("_reach", reach("text"))
-            .withColumns({"severity": F.col("_reach.severity"), "toxicity": F.col("_reach.toxicity")}).drop("_reach"))
+    return reach
+
+
+def add_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
+    """Adds ``severity`` (expected grade) and ``toxicity`` (probability of any grade above 0) to every row.
+
+    A null text counts as empty. Columns of these names are replaced; all others stay as they are.
+    """
+    scored = docs.drop("severity", "toxicity").withColumn("_reach", _reach(model)("text"))
+    return scored.withColumns({"severity": F.col("_reach.severity"), "toxicity": F.col("_reach.toxicity")}).drop("_reach")
 
 
 def label_grades(labels: DataFrame) -> DataFrame:
@@ -202,5 +206,5 @@ def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that are more likely harmless than toxic, with their columns."""
-    scored = add_severity(docs, model_of_folder(spark, folder, docs))
-    return scored.where(F.col("toxicity") <= 0.5).select(*docs.columns)
+    reached = _reach(model_of_folder(spark, folder, docs))("text")
+    return docs.where(reached["toxicity"] <= 0.5)
