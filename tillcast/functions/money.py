@@ -12,11 +12,16 @@ from pyspark.sql import functions as F
 
 # Micro-units per currency unit: amounts keep up to 6 fraction digits.
 UNITS_PER_CURRENCY = 1_000_000
+MAX_UNITS = 9e18
 
 
 def to_units(amount: Column) -> Column:
-    """A currency amount as whole micro-units (bigint); null stays null."""
-    return F.round(amount * F.lit(float(UNITS_PER_CURRENCY))).cast("bigint")
+    """A currency amount as whole micro-units (bigint); null stays null.
+
+    NaN, infinite amounts and amounts too large for micro-units are no money and count as null.
+    """
+    units = F.round(amount * F.lit(float(UNITS_PER_CURRENCY)))
+    return F.when(F.abs(units) < F.lit(MAX_UNITS), units).cast("bigint")
 
 
 def units_to_cents(units: Column) -> Column:

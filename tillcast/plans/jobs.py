@@ -255,6 +255,7 @@ def _sales_outputs(spark: SparkSession, job: str) -> sales_plans.SalesOutputs:
         models=f"{root}/models",
         published=f"{root}/published_models",
         forecast_csv=f"{root}/forecast",
+        skipped=f"{root}/skipped_tenants",
     )
 
 
@@ -273,8 +274,9 @@ def leak_free_sales_training(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_skips(spark: SparkSession, folder: str) -> DataFrame:
     """Registry tenants the sales forecast skips, with the reason, so none is dropped silently."""
-    daily = sales.daily_sales(sales_plans.selected_bills(_configs(spark, folder), _bills(spark, folder)))
-    return sales_plans.skipped_tenants(daily)
+    configs = _configs(spark, folder)
+    daily = sales.daily_sales(sales_plans.selected_bills(configs, _bills(spark, folder)))
+    return sales_plans.skipped_tenants(daily, tenants.tenant_scan(configs))
 
 
 def sales_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
@@ -283,13 +285,14 @@ def sales_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Trains and saves the sales models, then forecasts from the saved models."""
+    """Trains and saves the sales models, then forecasts from the saved models and reports the tenants skipped."""
     checkpoint_root(spark)
     out = _sales_outputs(spark, "sales_forecast")
-    daily = sales.daily_sales(sales_plans.selected_bills(_configs(spark, folder), _bills(spark, folder)))
-    daily = cut_lineage(daily, "daily")
-    sales_plans.train_from_daily(spark, daily, out).count()
+    configs = _configs(spark, folder)
+    daily = cut_lineage(sales.daily_sales(sales_plans.selected_bills(configs, _bills(spark, folder))), "daily")
+    sales_plans.train_from_daily(spark, daily, sales_plans.SalesOutputs(models=out.models))
     sales_plans.forecast_from_daily(spark, daily, out.models, out.forecast_csv)
+    sales_plans.skipped_tenants(daily, tenants.tenant_scan(configs)).write.parquet(out.skipped)
     return read_tenant_csv(spark, out.forecast_csv, sales_plans.FORECAST_CSV_SCHEMA).select(
         KEY, "date", "predicted_sales"
     )
@@ -434,11 +437,16 @@ def daily_sales_incremental(spark: SparkSession, folder: str) -> DataFrame:
     return landing.read_daily_sales(spark, state)
 
 
+def _stream_source(folder: str, table: str) -> str:
+    """A pattern for all files of a table, be it one file or a folder of files (a stream takes no single file)."""
+    return f"{table_path(folder, table)}*"
+
+
 def daily_sales_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Streams the bills file through the running daily totals and returns the result table."""
     checkpoint_root(spark)
     root = run_folder(spark, "daily_sales_stream")
-    stream_jobs.run_daily_sales_stream(spark, folder, f"{root}/result", f"{root}/checkpoint", glob="bills.parquet")
+    stream_jobs.run_daily_sales_stream(spark, _stream_source(folder, "bills"), f"{root}/result", f"{root}/checkpoint")
     return stream_jobs.read_daily_sales_result(spark, f"{root}/result")
 
 
@@ -446,8 +454,8 @@ def daypart_demand_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Streams the bills file through the running daypart counts and returns the result table."""
     checkpoint_root(spark)
     root = run_folder(spark, "daypart_demand_stream")
-    stream_jobs.run_daypart_demand_stream(spark, folder, f"{root}/result", f"{root}/checkpoint",
-                                          glob="bills.parquet")
+    stream_jobs.run_daypart_demand_stream(spark, _stream_source(folder, "bills"), f"{root}/result",
+                                          f"{root}/checkpoint")
     return stream_jobs.read_daypart_demand_result(spark, f"{root}/result")
 
 
@@ -455,6 +463,6 @@ def bill_changes_stream_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Streams the change feed into the bill version table and returns the current bills."""
     checkpoint_root(spark)
     root = run_folder(spark, "bill_changes_stream_merge")
-    stream_jobs.run_bill_changes_stream(spark, _bills(spark, folder), folder, f"{root}/versions",
-                                        f"{root}/checkpoint", glob="bill_updates.parquet")
+    stream_jobs.run_bill_changes_stream(spark, _bills(spark, folder), _stream_source(folder, "bill_updates"),
+                                        f"{root}/versions", f"{root}/checkpoint")
     return landing.read_current_bills(spark, f"{root}/versions")

@@ -32,6 +32,7 @@ class SalesOutputs:
     models: str | None = None
     published: str | None = None
     forecast_csv: str | None = None
+    skipped: str | None = None
 
 
 def selected_bills(configs: DataFrame, bills: DataFrame) -> DataFrame:
@@ -76,12 +77,16 @@ def sales_training(
 
     Writes (when ``out`` names locations) the daily table and the feature
     table per tenant as CSV, the models with their feature list, and a
-    published copy that replaces only these tenants' models of this task.
+    published copy that replaces only these tenants' models of this task, and
+    the tenants without a training row with the reason.
     """
     out = out or SalesOutputs()
     daily = sales.daily_sales(selected_bills(configs, bills))
     if out.daily_csv or out.features_csv or out.models:
         daily = cut_lineage(daily, "daily")
+    if out.skipped:
+        skipped = skipped_tenants(daily, tenant_scan(configs))
+        skipped.where(F.col("reason").isin("no_bills", "no_training_row")).write.parquet(out.skipped)
     return train_from_daily(spark, daily, out, leak_free)
 
 
@@ -106,11 +111,18 @@ def train_from_daily(spark: SparkSession, daily: DataFrame, out: SalesOutputs |
     return training_report(split, params)
 
 
-def skipped_tenants(daily: DataFrame) -> DataFrame:
-    """Tenants that cannot train or forecast, with the reason, so they are reported rather than failing."""
+def skipped_tenants(daily: DataFrame, tenants: DataFrame | None = None) -> DataFrame:
+    """Tenants that cannot train or forecast, with the reason, so they are reported rather than failing.
+
+    With ``tenants`` given, those without any dated bill are listed as ``no_bills``.
+    """
     ready = sales.tenant_readiness(daily)
     reason = F.when(~F.col("can_train"), F.lit("no_training_row")).when(~F.col("can_forecast"), F.lit("short_history"))
-    return ready.select(KEY, "observed_days", reason.alias("reason")).where(F.col("reason").isNotNull())
+    skipped = ready.select(KEY, "observed_days", reason.alias("reason")).where(F.col("reason").isNotNull())
+    if tenants is None:
+        return skipped
+    absent = tenants.select(KEY).join(ready.select(KEY), KEY, "left_anti")
+    return skipped.unionByName(absent.select(KEY, F.lit(0).cast("bigint").alias("observed_days"), F.lit("no_bills").alias("reason")))
 
 
 def seasonal_naive_holdout_metrics(daily: DataFrame) -> DataFrame:

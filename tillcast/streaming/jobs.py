@@ -33,15 +33,13 @@ KEY = "client_id"
 RESULT_PARTITIONS = ["month"]
 
 
-def read_file_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str | None = None,
+def read_file_stream(spark: SparkSession, source: str, schema: T.StructType,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the Parquet files in ``folder`` (optionally only names matching ``glob``)."""
+    """A stream of the Parquet files that ``source`` names: a folder, or a pattern of files and folders."""
     reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(source)
 
 
 def _upsert_totals(spark: SparkSession, batch: DataFrame, result_path: str, keys: list[str],
@@ -76,9 +74,9 @@ DAILY_RESULT_SCHEMA = T.StructType(
 
 
 def run_daily_sales_stream(spark: SparkSession, source: str, result_path: str, checkpoint: str,
-                           glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
+                           max_files_per_trigger: int | None = None) -> None:
     """Processes every bills file available in ``source`` and stops; rerun to pick up new files."""
-    bills = read_file_stream(spark, source, schemas.BILLS, glob, max_files_per_trigger)
+    bills = read_file_stream(spark, source, schemas.BILLS, max_files_per_trigger)
     valid = with_open_time(bills.select(KEY, "bill_open_date_time", "bill_total")).where(F.col("bill_date").isNotNull())
     totals = valid.groupBy(KEY, F.col("bill_date").alias("date")).agg(
         F.coalesce(F.sum(to_units(F.col("bill_total"))), F.lit(0).cast("bigint")).alias("amount")
@@ -109,9 +107,9 @@ DEMAND_RESULT_SCHEMA = T.StructType(
 
 
 def run_daypart_demand_stream(spark: SparkSession, source: str, result_path: str, checkpoint: str,
-                              glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
+                              max_files_per_trigger: int | None = None) -> None:
     """Keeps bills per tenant, date and daypart of operating hours current from a bills file stream."""
-    bills = read_file_stream(spark, source, schemas.BILLS, glob, max_files_per_trigger)
+    bills = read_file_stream(spark, source, schemas.BILLS, max_files_per_trigger)
     counts = operating_hours(bills).groupBy(KEY, F.col("bill_date").alias("date"), "daypart").agg(
         F.count("bill_id").cast("bigint").alias("total_bills")
     )
@@ -128,18 +126,21 @@ def read_daypart_demand_result(spark: SparkSession, result_path: str) -> DataFra
 
 
 def run_bill_changes_stream(spark: SparkSession, bills: DataFrame, source: str, version_table: str,
-                            checkpoint: str, glob: str | None = None,
-                            max_files_per_trigger: int | None = None) -> None:
+                            checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Merges change-feed files into the bill version table as they arrive.
 
-    The version table is created from ``bills`` on the first run. Each
+    The version table is created from ``bills`` on the first run; a marker
+    written beside it afterwards says that it is whole, and while that is
+    missing the next run writes the table anew. Each
     micro-batch is merged in place (latest version per key wins, deletes are
     tombstones), so batches may be split or ordered any way and a replayed
     batch changes nothing.
     """
-    if not path_exists(spark, version_table):
+    marker = f"{version_table.rstrip('/')}-complete"
+    if not path_exists(spark, f"{marker}/_SUCCESS"):
         create_version_table(bills, version_table)
-    changes = read_file_stream(spark, source, schemas.BILL_UPDATES, glob, max_files_per_trigger)
+        spark.range(1).write.mode("append").parquet(marker)
+    changes = read_file_stream(spark, source, schemas.BILL_UPDATES, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         apply_changes(spark, version_table, batch)
