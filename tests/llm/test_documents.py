@@ -56,6 +56,22 @@ def test_near_duplicate_groups_equal_brute_force(spark, odd_texts, size, percent
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_groups(texts, size, percent)
 
 
+@pytest.mark.parametrize("size,percent", [(3, 90), (5, 80)])
+def test_variants_of_one_text_are_grouped_as_by_brute_force(spark, size, percent):
+    """Most variants lie just below the threshold to the original; some are alike through edits that they share."""
+    rng, base = random.Random(size), words(3, 70).split()
+    texts = [" ".join(base)]
+    for i in range(150):
+        text = list(base)
+        for place in rng.sample(range(0, 70, 3), rng.choice([1, 2, 3])):
+            text[place] = f"edit{rng.randrange(3)}"
+        texts.append(" ".join(text))
+        if i % 5 == 0:
+            texts.append(" ".join([*text, "end"]))
+    found = near_duplicates.near_duplicate_groups(doc_frame(spark, texts), size, percent).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_groups(texts, size, percent)
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = doc_frame(spark, [words(1, 80), words(2, 80), words(1, 80) + " more", None])
     kept = near_duplicates.keep_one_of_each_group(spark, docs, "")

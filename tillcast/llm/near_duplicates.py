@@ -8,8 +8,11 @@ common its shingles are, and two sets are compared only when they share as
 many prefix shingles as the shorter choice demands.
 
 Large groups are joined without comparing all pairs. The sets under a shingle
-are first compared with the most typical of them; after that only sets of
-different groups still need a comparison.
+are first compared with the most typical of them, their hub; after that only
+sets of different groups still need a comparison. Many variants of one text
+share nearly all their shingles and still are not alike. They are told apart by
+what sets them off from their hub: two sets that are alike also share part of
+their differences to any third set, and few variants share those.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +39,8 @@ MAX_SHARED = 8
 COMPARE_COST = 100.0
 # Sets expected to hold a shingle that is not among the common ones: some of those repeat in a few texts.
 RARE_COUNT = 1.1
+# From this many variants of one text on, describing each by its differences is cheaper than comparing them in pairs.
+MANY_VARIANTS = 16
 _ROW = "_near_row"
 
 
@@ -83,14 +89,26 @@ def _common_shingles(docs: DataFrame, words: int) -> DataFrame:
         F.sum("texts").alias("texts"))
 
 
-def _signatures(keyed: DataFrame, words: int, percent: int) -> DataFrame:
-    """For each row the size and hash of its shingle set, its prefix and how typical its shingles are."""
+def _share_counts(keyed: DataFrame, words: int) -> Broadcast:
+    """The ``COMMON`` most common shingles in ascending order and the number of texts with each, on every worker."""
     common = _common_shingles(keyed, words).orderBy(F.desc("texts"), "shingle").limit(COMMON).toPandas()
     common = common.sort_values("shingle")
-    shared = keyed.sparkSession.sparkContext.broadcast((common["shingle"].to_numpy(), common["texts"].to_numpy()))
+    return keyed.sparkSession.sparkContext.broadcast((common["shingle"].to_numpy(), common["texts"].to_numpy()))
+
+
+def _counts(found: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """How many texts hold each shingle of ``found``."""
+    shingles, texts_with = common
+    if not len(shingles):
+        return np.full(len(found), RARE_COUNT)
+    at = np.minimum(np.searchsorted(shingles, found), len(shingles) - 1)
+    return np.where(shingles[at] == found, texts_with[at], RARE_COUNT)
+
+
+def _signatures(keyed: DataFrame, words: int, percent: int, common: Broadcast) -> DataFrame:
+    """For each row the size and hash of its shingle set, its prefix and how typical its shingles are."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles, texts_with = shared.value
         for batch in batches:
             for start, texts in text_slices(batch.column(2).to_pylist()):
                 sizes, classes, prefixes, demands, typical = [], [], [], [], []
@@ -98,10 +116,7 @@ def _signatures(keyed: DataFrame, words: int, percent: int) -> DataFrame:
                     found = shingle_set(text, words)
                     prefix, demand, weight = found, 0, 0.0
                     if len(found):
-                        counts = np.full(len(found), RARE_COUNT)
-                        if len(shingles):
-                            at = np.minimum(np.searchsorted(shingles, found), len(shingles) - 1)
-                            counts = np.where(shingles[at] == found, texts_with[at], RARE_COUNT)
+                        counts = _counts(found, common.value)
                         order = np.argsort(counts, kind="stable")
                         length, demand = choose_prefix(counts[order], len(found), percent)
                         prefix, weight = found[order[:length]], float(np.mean(np.log(counts)))
@@ -164,6 +179,82 @@ def _candidates(matches: DataFrame, percent: int) -> DataFrame:
             .where("shared >= demand").select("a", "b"))
 
 
+def _references(open_shingles: DataFrame) -> DataFrame:
+    """(``class``, ``ref``): for each set the most typical of the hubs under its shingles.
+
+    A set whose reference has fewer than ``MANY_VARIANTS`` stands for itself.
+    """
+    hubs = open_shingles.groupBy("shingle").agg(F.max(F.struct("typical", "class")).alias("hub"))
+    refs = cut_lineage(open_shingles.join(hubs, "shingle").groupBy("class").agg(F.max("hub").alias("hub")).select(
+        "class", F.col("hub.class").alias("ref")), "hubs-of-classes")
+    many = refs.groupBy("ref").agg(F.count("*").alias("variants")).where(f"variants >= {MANY_VARIANTS}")
+    return refs.join(many, "ref", "left").select("class", F.expr("if(variants is null, class, ref)").alias("ref"))
+
+
+def _across_references(open_shingles: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs of sets with different references, by the shingles of their prefixes.
+
+    References are paired before their members, so members of one reference never meet.
+    """
+    refs = open_shingles.select("shingle", "ref").distinct()
+    crossed = refs.withColumnRenamed("ref", "ref_a").join(refs.withColumnRenamed("ref", "ref_b"), "shingle").where("ref_a < ref_b")
+    for side in "ab":
+        crossed = crossed.join(open_shingles.select(
+            "shingle", F.col("ref").alias(f"ref_{side}"), F.col("class").alias(side), F.col("n").alias(f"n_{side}"),
+            F.col("demand").alias(f"d_{side}"), F.col("grp").alias(f"g_{side}")), ["shingle", f"ref_{side}"])
+    return _candidates(crossed.where("g_a != g_b").withColumn("demand", F.least("d_a", "d_b")), percent)
+
+
+def _differences(members: DataFrame, sets: DataFrame, percent: int, common: Broadcast) -> DataFrame:
+    """For each of ``members`` (``class``, ``ref``, ``grp``) what sets it off from its reference.
+
+    ``apart`` counts the shingles that only one of the two holds and ``n`` those
+    of the set. ``rarest`` lists as many of the former as a set alike to this one
+    can lack, and one more: first its own, the rarest leading, then those it lacks,
+    the most common leading, because few other sets lack them.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, apart, rarest = [], [], []
+            for x, y in zip(batch.column(3), batch.column(4)):
+                x, y = np.frombuffer(x.as_buffer(), np.int64), np.frombuffer(y.as_buffer(), np.int64)
+                own, lacking = np.setdiff1d(x, y, assume_unique=True), np.setdiff1d(y, x, assume_unique=True)
+                own = own[np.argsort(_counts(own, common.value), kind="stable")]
+                lacking = lacking[np.argsort(-_counts(lacking, common.value), kind="stable")]
+                sizes.append(len(x))
+                apart.append(len(own) + len(lacking))
+                rarest.append(np.concatenate([own, lacking])[:(100 - percent) * len(x) // percent + 1])
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:3], pa.array(sizes, pa.int64()), pa.array(apart, pa.int64()), pa.array(rarest, pa.list_(pa.int64()))],
+                names=["class", "ref", "grp", "n", "apart", "rarest"])
+
+    return (members.join(sets.withColumnRenamed("shingles", "x"), "class")
+            .join(sets.select(F.col("class").alias("ref"), F.col("shingles").alias("y")), "ref")
+            .select("class", "ref", "grp", "x", "y")
+            .mapInArrow(run, "class bigint, ref bigint, grp bigint, n bigint, apart bigint, rarest array<bigint>"))
+
+
+def _within_references(differences: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs of sets with one reference, by their differences to it.
+
+    Alike sets ``a`` and ``b`` differ in at most ``(100 - percent) / (100 + percent)``
+    of their summed sizes, so their differences to the reference share at least half
+    of what these exceed that by. The first shared one must leave room for the rest in
+    both lists; in the shorter list it stands in the first half of those kept.
+    """
+    listed = differences.select("ref", "class", "grp", "n", "apart", F.posexplode("rarest").alias("at", "shingle"))
+    one, two = (listed.select("ref", "shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("class", "grp", "n", "apart", "at")))
+                for side in "ab")
+    one = one.where(f"2 * at_a * {percent} <= {100 - percent} * n_a")
+    ordered = "(apart_a < apart_b or apart_a = apart_b and class_a < class_b) and grp_a != grp_b"
+    room = (f"2 * least(apart_a - at_a, apart_b - at_b) * {100 + percent} + {100 - percent} * (n_a + n_b)"
+            f" >= (apart_a + apart_b) * {100 + percent}")
+    sizes = f"least(n_a, n_b) * 100 >= greatest(n_a, n_b) * {percent}"
+    return one.join(two, ["ref", "shingle"]).where(f"{ordered} and {sizes} and {room}").select(
+        F.col("class_a").alias("a"), F.col("class_b").alias("b"))
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -175,7 +266,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     unless all its rows have none.
     """
     keyed = docs.select("doc_id", "text").withColumn(_ROW, F.xxhash64("doc_id", "text"))
-    rows = cut_lineage(_signatures(keyed, words, percent), "shingle-prefixes")
+    common = _share_counts(keyed, words)
+    rows = cut_lineage(_signatures(keyed, words, percent, common), "shingle-prefixes")
     filled = rows.where("n_shingles > 0")
     classes = cut_lineage(filled.groupBy("class").agg(
         F.min(_ROW).alias(_ROW), F.min("n_shingles").alias("n"), F.min("demand").alias("demand"),
@@ -193,25 +285,27 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     links = cut_lineage(_alike(pairs, _sets(keyed, pairs, classes, words), percent), "hub-links")
     groups = connected_components(links)
 
-    grouped = shared.join(groups.withColumnRenamed("node", "class"), "class", "left").select(
-        "shingle", "class", "n", "demand", F.coalesce("component", "class").alias("grp"))
+    groups = groups.withColumnRenamed("node", "class")
+    grouped = shared.join(groups, "class", "left").withColumn("grp", F.coalesce("component", "class")).drop("component")
     mixed = grouped.groupBy("shingle").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low != high")
     apart = cut_lineage(grouped.join(mixed.select("shingle"), "shingle"), "open-shingles")
-    one, two = (apart.select("shingle", F.col("class").alias(c), F.col("n").alias(f"n_{c}"), F.col("demand").alias(f"d_{c}"),
-                             F.col("grp").alias(f"g_{c}")) for c in "ab")
-    sizes = F.col("n_a") * 100 >= F.col("n_b") * percent
-    # The smaller set comes first, equal sizes in the order of their classes.
-    ordered = (F.col("n_a") < F.col("n_b")) | (F.col("n_a") == F.col("n_b")) & (F.col("a") < F.col("b"))
-    matches = one.join(two, (one.shingle == two.shingle) & ordered & sizes & (F.col("g_a") != F.col("g_b"))).select(
-        "a", "b", "n_a", "n_b", F.least("d_a", "d_b").alias("demand"))
-    known = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    more = cut_lineage(_candidates(matches, percent).join(known, ["a", "b"], "left_anti"), "other-pairs")
-    more = _alike(more, _sets(keyed, more, classes, words), percent)
+    refs = cut_lineage(_references(apart), "references")
+    across = cut_lineage(_across_references(apart.join(refs, "class"), percent), "pairs-across-references")
+
+    # A set and its reference were compared above, as a set and the hub of one of its shingles.
+    members = refs.where("class != ref").join(groups, "class", "left").select(
+        "class", "ref", F.coalesce("component", "class").alias("grp"))
+    split = members.groupBy("ref").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low != high")
+    members = cut_lineage(members.join(split.select("ref"), "ref"), "open-references")
+    compared = members.select(F.col("class").alias("a"), F.col("ref").alias("b")).union(across)
+    sets = _sets(keyed, compared, classes, words)
+    within = _within_references(cut_lineage(_differences(members, sets, percent, common), "differences"), percent)
+    more = cut_lineage(_alike(across.union(within).distinct(), sets, percent), "other-links")
     groups = connected_components(cut_lineage(links.union(more), "links"))
 
     labelled = rows.select("doc_id", "n_shingles", "class").join(
         groups.withColumnRenamed("node", "class"), "class", "left").withColumn("grp", F.coalesce("component", "class"))
-    names = labelled.where("n_shingles > 0").groupBy("grp").agg(F.min("doc_id").alias("least"))
+    names = cut_lineage(labelled.where("n_shingles > 0").groupBy("grp").agg(F.min("doc_id").alias("least")), "group-names")
     return labelled.join(names, "grp", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"))
 
