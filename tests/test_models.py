@@ -12,6 +12,7 @@ from helpers import daily_frame
 from tillcast.functions.metrics import holdout_metrics
 from tillcast.models import cell_mean, linear, store
 from tillcast.operators import sales
+from tillcast.plans import jobs
 from tillcast.plans import sales as sales_plans
 
 
@@ -36,6 +37,28 @@ def test_ridge_matches_numpy(spark):
         assert r.train_rows == 80
 
 
+def test_absolute_fit_ignores_a_few_extreme_days(spark):
+    # Made-up rows on the line 3 + 2 x; every tenth day lies far above it.
+    rows = [("a", float(i % 17), 3.0 + 2.0 * (i % 17) + (1000.0 if i % 10 == 0 else 0.0)) for i in range(200)]
+    df = spark.createDataFrame(rows, "client_id string, x double, y double")
+    squared, absolute = (fit(df, ["x"], "y", alpha=1e-6).first() for fit in (linear.fit, linear.fit_absolute))
+    assert squared.intercept > 50
+    assert absolute.intercept + 8 * absolute.coefficients[0] == pytest.approx(19, abs=2)
+    assert absolute.train_rows == 200
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_holdout_predictions_beat_the_training_mean(spark, data_dir, size):
+    folder = str(data_dir / size)
+    predicted = jobs.sales_holdout_predictions(spark, folder)
+    train = jobs.holdout_split(spark, folder).where("not is_test")
+    mean = train.groupBy("client_id").agg(F.avg("total_sales").alias("mean"), F.count("*").alias("days"))
+    errors = predicted.join(mean.where("days >= 300"), "client_id").select(
+        F.median(F.abs(F.col("total_sales") - F.col("prediction"))).alias("model"),
+        F.median(F.abs(F.col("total_sales") - F.col("mean"))).alias("mean")).first()
+    assert errors.model < errors.mean
+
+
 def _planted(spark):
     """3 made-up tenants x 400 days: a level times a Friday/Saturday-peaked weekday profile, 5% noise."""
     rng = np.random.default_rng(42)

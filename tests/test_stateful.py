@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime
-
+from pathlib import Path
 
 from helpers import bills_frame
 from tillcast import schemas
 from tillcast.operators import bills as bill_ops
 from tillcast.operators import demand, sales
 from tillcast.plans import landing
+from tillcast.session import checkpoint_root
 from tillcast.streaming import jobs as stream_jobs
 
 T = datetime.datetime
@@ -118,6 +119,10 @@ def test_change_feed_order_and_replay_do_not_matter(spark, tmp_path):
     assert got[("b", 2)] == (1.0, "landed")
 
 
+def _staged_folders(spark) -> set:
+    return set(Path(checkpoint_root(spark).removeprefix("file:"), "tillcast").glob("stage-*"))
+
+
 def test_change_feed_stream_in_several_batches_equals_batch_merge(spark, tmp_path):
     bills = bills_frame(spark, ROWS)
     changes = [
@@ -134,8 +139,10 @@ def test_change_feed_stream_in_several_batches_equals_batch_merge(spark, tmp_pat
         _updates(spark, [record]).coalesce(1).write.parquet(str(out))
         next(out.glob("*.parquet")).rename(feed / f"{i:04d}.parquet")
     table, ckpt = str(tmp_path / "versions"), str(tmp_path / "ckpt")
+    staged = _staged_folders(spark)
     stream_jobs.run_bill_changes_stream(spark, bills, str(feed), table, ckpt, max_files_per_trigger=2)
     stream_jobs.run_bill_changes_stream(spark, bills, str(feed), table, ckpt, max_files_per_trigger=2)
+    assert _staged_folders(spark) == staged
     batch = str(tmp_path / "batch")
     landing.create_version_table(bills, batch)
     landing.apply_changes(spark, batch, _updates(spark, changes))

@@ -25,6 +25,9 @@ KEY = "client_id"
 WEEKDAYS = 7
 # Ridge penalty on standardised features, per training row.
 DEFAULT_ALPHA = 1e-2
+# Passes of the absolute-error fit; each costs as much as a plain fit and changes less than the one before.
+REWEIGHTINGS = 3
+_FITTED = "_fitted"
 
 PARAMS_SCHEMA = T.StructType(
     [
@@ -44,18 +47,21 @@ def _design(features: Sequence[str], weekday_column: str | None) -> list[Column]
     return cols
 
 
-def moments(train: DataFrame, features: Sequence[str], label: str, weekday_column: str | None = None) -> DataFrame:
-    """Per tenant: n, sums of x, of x_i * x_j (upper triangle), of x * y, of y and of y²."""
+def moments(train: DataFrame, features: Sequence[str], label: str, weekday_column: str | None = None,
+            weight: Column | None = None) -> DataFrame:
+    """Per tenant: the row count, and the weighted count and sums of x, of x_i * x_j (upper triangle), of x * y and of y."""
     x = _design(features, weekday_column)
     y = F.col(label).cast("double")
+    w = F.lit(1.0) if weight is None else weight
     d = len(x)
     cross = [x[i] * x[j] for i in range(d) for j in range(i, d)]
     return train.groupBy(KEY).agg(
-        F.count(F.lit(1)).cast("double").alias("n"),
-        F.array(*[F.sum(c) for c in x]).alias("sx"),
-        F.array(*[F.sum(c) for c in cross]).alias("sxx"),
-        F.array(*[F.sum(c * y) for c in x]).alias("sxy"),
-        F.sum(y).alias("sy"),
+        F.count(F.lit(1)).alias("train_rows"),
+        F.sum(w).alias("n"),
+        F.array(*[F.sum(w * c) for c in x]).alias("sx"),
+        F.array(*[F.sum(w * c) for c in cross]).alias("sxx"),
+        F.array(*[F.sum(w * c * y) for c in x]).alias("sxy"),
+        F.sum(w * y).alias("sy"),
     )
 
 
@@ -71,12 +77,12 @@ def _solve(m: DataFrame, d: int, n_base: int, alpha: float) -> DataFrame:
     idx = f"sequence(0, {d - 1})"
     upper = "least(i, j) * {d} - least(i, j) * (least(i, j) - 1) div 2 + abs(i - j)".format(d=d)
     stage1 = m.selectExpr(
-        KEY, "n", "sxy", "sxx",
+        KEY, "train_rows", "n", "sxy", "sxx",
         "transform(sx, v -> v / n) AS mu",
         "sy / n AS ybar",
     )
     stage2 = stage1.selectExpr(
-        KEY, "n", "sxy", "mu", "ybar",
+        KEY, "train_rows", "n", "sxy", "mu", "ybar",
         f"transform({idx}, i -> transform({idx}, j -> sxx[{upper}] / n - mu[i] * mu[j])) AS cov",
     )
     stage3 = stage2.selectExpr(
@@ -95,15 +101,15 @@ def _solve(m: DataFrame, d: int, n_base: int, alpha: float) -> DataFrame:
         f"transform(row, x -> x / m[k][k]), "
         f"zip_with(row, m[k], (a, b) -> a - row[k] / m[k][k] * b))))"
     )
-    stage4 = stage3.selectExpr(KEY, "n", "mu", "ybar", "sd", "keep", f"{eliminate} AS solved")
+    stage4 = stage3.selectExpr(KEY, "train_rows", "mu", "ybar", "sd", "keep", f"{eliminate} AS solved")
     stage5 = stage4.selectExpr(
-        KEY, "n", "mu", "ybar",
+        KEY, "train_rows", "mu", "ybar",
         f"transform({idx}, i -> IF(keep[i], solved[i][{d}] / sd[i], 0D)) AS beta",
     )
     weekday = f"slice(beta, {n_base + 1}, {d - n_base})" if d > n_base else "CAST(array() AS array<double>)"
     return stage5.selectExpr(
         KEY,
-        "CAST(n AS bigint) AS train_rows",
+        "train_rows",
         "ybar - aggregate(zip_with(beta, mu, (b, u) -> b * u), 0D, (acc, v) -> acc + v) AS intercept",
         f"slice(beta, 1, {n_base}) AS coefficients",
         f"{weekday} AS weekday_coefficients",
@@ -116,6 +122,7 @@ def fit(
     label: str,
     alpha: float = DEFAULT_ALPHA,
     weekday_column: str | None = None,
+    weight: Column | None = None,
 ) -> DataFrame:
     """Ridge fit per tenant; the intercept is not penalised and constant columns get weight 0.
 
@@ -124,7 +131,29 @@ def fit(
     """
     n_base = len(features)
     d = n_base + (WEEKDAYS if weekday_column else 0)
-    return _solve(moments(train, features, label, weekday_column), d, n_base, alpha)
+    return _solve(moments(train, features, label, weekday_column, weight), d, n_base, alpha)
+
+
+def fit_absolute(
+    train: DataFrame,
+    features: Sequence[str],
+    label: str,
+    alpha: float = DEFAULT_ALPHA,
+    weekday_column: str | None = None,
+) -> DataFrame:
+    """Like :func:`fit`, but for the least absolute error instead of the least squared one.
+
+    A few days far above the rest then pull the predictions up less. Each pass
+    refits with rows weighted by the inverse of their last error; errors under a
+    hundredth of the prediction count alike.
+    """
+    params = fit(train, features, label, alpha, weekday_column)
+    for _ in range(REWEIGHTINGS):
+        scored = predict(train, params, features, weekday_column, _FITTED)
+        error = F.abs(F.col(label) - F.col(_FITTED))
+        weight = 1 / F.greatest(error, F.abs(F.col(_FITTED)) / 100, F.lit(0.01))
+        params = fit(scored, features, label, alpha, weekday_column, weight)
+    return params
 
 
 def fixed(tenants: DataFrame, features: Sequence[str], weights: dict[str, float], intercept: float = 0.0) -> DataFrame:

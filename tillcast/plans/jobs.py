@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tillcast.models import cell_mean, store
+from tillcast.models import cell_mean, linear, store
 from tillcast.operators import bills as bill_ops
 from tillcast.operators import demand, forecast, sales, tenants
 from tillcast.plans import landing
@@ -182,8 +182,9 @@ def metrics_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_holdout_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    split = sales.holdout_split(_usable(spark, folder))
-    params = sales_plans.fit_sales_model(split)
+    """Each tenant's last 7 days predicted one step ahead, by the model with the least absolute error in training."""
+    split = cut_lineage(sales.holdout_split(_usable(spark, folder)), "split")
+    params = sales_plans.fit_sales_model(split, fit=linear.fit_absolute)
     return sales_plans.holdout_predictions(split, params).select(KEY, "date", "total_sales", "prediction")
 
 

@@ -53,9 +53,9 @@ def holdout_predictions(split: DataFrame, params: DataFrame, features=sales.SALE
 
 
 def fit_sales_model(split: DataFrame, features=sales.SALES_FEATURES, weekday_column: str | None = "day_of_week",
-                    alpha: float = linear.DEFAULT_ALPHA) -> DataFrame:
-    """Ridge per tenant on its training rows only."""
-    return linear.fit(split.where(~F.col("is_test")), features, "total_sales", alpha, weekday_column)
+                    alpha: float = linear.DEFAULT_ALPHA, fit=linear.fit) -> DataFrame:
+    """Ridge per tenant on its training rows only, for the least squared error or what ``fit`` aims at."""
+    return fit(split.where(~F.col("is_test")), features, "total_sales", alpha, weekday_column)
 
 
 def training_report(split: DataFrame, params: DataFrame, features=sales.SALES_FEATURES,

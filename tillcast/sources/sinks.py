@@ -8,12 +8,15 @@ leaves all others in place.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 KEY = "client_id"
+_STAGED: ContextVar[list[str] | None] = ContextVar("staged", default=None)
 
 
 def write_tenant_csv(df: DataFrame, path: str, columns: Sequence[str], order: Sequence) -> None:
@@ -49,5 +52,26 @@ def cut_lineage(df: DataFrame, name: str) -> DataFrame:
 
     spark = df.sparkSession
     path = run_folder(spark, f"stage-{name}")
+    staged = _STAGED.get()
+    if staged is not None:
+        staged.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def stages_removed(spark: SparkSession) -> Iterator[None]:
+    """Removes at the end what :func:`cut_lineage` wrote inside the block.
+
+    For steps that write their result themselves, so nothing reads the staged
+    rows afterwards: a stream would otherwise leave a copy of every batch.
+    """
+    staged: list[str] = []
+    token = _STAGED.set(staged)
+    try:
+        yield
+    finally:
+        _STAGED.reset(token)
+        for path in staged:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -27,7 +27,7 @@ from tillcast.functions.money import to_units, units_to_cents
 from tillcast.operators.sales import DAILY_COLUMNS
 from tillcast.plans.landing import apply_changes, create_version_table
 from tillcast.sources.partitioned import path_exists, rewrite_partitions, touched_rows
-from tillcast.sources.sinks import cut_lineage
+from tillcast.sources.sinks import cut_lineage, stages_removed
 
 KEY = "client_id"
 RESULT_PARTITIONS = ["month"]
@@ -49,11 +49,12 @@ def _upsert_totals(spark: SparkSession, batch: DataFrame, result_path: str, keys
     The micro-batch is written once to the shared checkpoint root first, so
     the stateful plan behind it is not executed again for each use below.
     """
-    updated = cut_lineage(batch.withColumn("month", F.date_format("date", "yyyy-MM")), "stream-batch")
-    existing = touched_rows(spark, result_path, schema, updated, RESULT_PARTITIONS)
-    kept = existing.join(updated.select(*keys), keys, "left_anti")
-    merged = kept.unionByName(updated.select(*[f.name for f in schema.fields]))
-    rewrite_partitions(merged, result_path, RESULT_PARTITIONS, "stream-result")
+    with stages_removed(spark):
+        updated = cut_lineage(batch.withColumn("month", F.date_format("date", "yyyy-MM")), "stream-batch")
+        existing = touched_rows(spark, result_path, schema, updated, RESULT_PARTITIONS)
+        kept = existing.join(updated.select(*keys), keys, "left_anti")
+        merged = kept.unionByName(updated.select(*[f.name for f in schema.fields]))
+        rewrite_partitions(merged, result_path, RESULT_PARTITIONS, "stream-result")
 
 
 def _run(query_writer, checkpoint: str) -> None:
