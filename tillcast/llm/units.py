@@ -12,6 +12,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import chain, islice
 from pathlib import Path
 
@@ -174,6 +175,15 @@ def library_encoder(vocabulary: str) -> UnitEncoder:
     return UnitEncoder(encode_strings, special_tokens(json.loads(vocabulary)))
 
 
+@lru_cache(maxsize=1)
+def encoder_of_run(run: str, vocabulary: str) -> UnitEncoder:
+    """The library's encoder, shared by the tasks that a worker does for one ``run`` of a job.
+
+    Later tasks find the units of earlier ones known. Another run starts afresh.
+    """
+    return library_encoder(vocabulary)
+
+
 def special_tokens(vocabulary: dict) -> dict[str, int]:
     """Added tokens of a tokenizer file and their ids."""
     return {t["content"]: t["id"] for t in vocabulary["added_tokens"]}
