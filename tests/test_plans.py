@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from tillcast.operators import versions
 from tillcast.plans import jobs
 
 
@@ -43,3 +44,10 @@ def test_features_use_one_window_and_one_shuffle_after_the_daily_aggregate(spark
     assert len(re.findall(r"Exchange hashpartitioning\(client_id#\d+, \d+\)", plan)) == 1
     assert len(re.findall(r"Exchange hashpartitioning\(client_id#\d+, bill_date#\d+, \d+\)", plan)) == 1
     assert plan.count("Exchange") == 2
+
+
+def test_bill_versions_are_shuffled_and_sorted_once(spark, folder):
+    events = versions.bill_events(spark.read.parquet(f"{folder}/bills.parquet"))
+    plan = _plan(versions.latest_versions(events))
+    assert plan.count("Exchange ") == 1
+    assert plan.count("Sort [") == 1
