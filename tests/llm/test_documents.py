@@ -99,6 +99,18 @@ def test_repeated_passages_go_from_all_but_the_first_text(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 3, 4, 5]
 
 
+def test_short_passages_of_many_words_go_as_a_whole(spark):
+    notice = "\n".join(words(100 + i, 30) for i in range(4))
+    uneven = "\n".join([words(200, 3), words(201, 40), "", words(202, 45), words(203, 2)])
+    row = "\n".join(["- - -"] * 60)
+    texts = [f"{words(i, 20)}\n{notice}\n{words(50 + i, 20)}\n{uneven}\n{words(80 + i, 9)}" for i in range(12)] + [row]
+    rows = {r.doc_id: r for r in line_chunks.drop_repeated_chunks(doc_frame(spark, texts)).collect()}
+    assert rows[0].text == texts[0]
+    for i in range(1, 12):
+        assert (rows[i].text, rows[i].removed_chunks) == (f"{words(i, 20)}\n{words(50 + i, 20)}\n{words(80 + i, 9)}", 2)
+    assert rows[12].text.count("- - -") >= 17
+
+
 def test_severity_finds_held_out_toxic_texts(spark):
     rng = random.Random(4)
     marks, grades = [["rotten", "vile"], ["vermin", "filth"]], [rng.choice([0, 0, 0, 1, 2]) for _ in range(600)]
