@@ -161,6 +161,18 @@ def test_page_text_keeps_the_article_only(spark):
     assert texts == {1: "Big & small Onetwo three four énd", 2: "", 3: ""}
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<head><title>T</title><body><article>One</article>", "One"),
+    ("<head><meta charset=utf-8><article>One</article>", "One"),
+    ("<head><title>T</title>One", "One"),
+    ("<article><p class=ad>Buy<p>One<p class=ad>Buy<div>two</div></article>", "One two"),
+    ("<article><ul><li class=ad>Buy<li>One<ul><li class=ad>Buy</ul>two</ul><dl><dt class=ad>Buy<dd>three</dl></article>", "One two three"),
+    ("<article><table><tr><td class=ad>Buy<td>One<tr class=ad><td>Buy<tr><td>two</table></article>", "One two"),
+])
+def test_elements_without_end_tag_end_where_the_next_begins(html, text):
+    assert page_text.bundle_texts([html]) == [text]
+
+
 def test_repeated_runs_are_boilerplate_where_markup_says_nothing():
     menu = "<div>Home News Sport Weather Contact us</div>"
     pages = [f"<body>{menu}<p>{words(i, 30)}</p></body>" for i in range(5)]
