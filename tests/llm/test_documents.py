@@ -173,6 +173,19 @@ def test_elements_without_end_tag_end_where_the_next_begins(html, text):
     assert page_text.bundle_texts([html]) == [text]
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<div class='content-sidebar-wrap'><main><article>One</article></main></div>", "One"),
+    ("<div class='layout no-sidebar'><article>One</article></div>", "One"),
+    ("<form id=page><div class=sidebar><main>One<form>Search</form></main></div></form>", "One"),
+    ("<div class=social><article>One</article></div><p>two", "One"),
+    ("<article>One<section id=related-work>two</section><h2 id=social>three</h2><div id=social-history>four</div></article>", "One two three four"),
+    ("<article>One</article><div class='sidebar'><article>Other</article></div><div id=comments><article>First!</article></div>", "One"),
+    ("<main><div class=sidebar><article>One</article></div></main>", "One"),
+])
+def test_names_do_not_hide_the_article(html, text):
+    assert page_text.bundle_texts([html]) == [text]
+
+
 def test_repeated_runs_are_boilerplate_where_markup_says_nothing():
     menu = "<div>Home News Sport Weather Contact us</div>"
     pages = [f"<body>{menu}<p>{words(i, 30)}</p></body>" for i in range(5)]
