@@ -192,6 +192,14 @@ def test_repeated_runs_are_boilerplate_where_markup_says_nothing():
     assert page_text.bundle_texts(pages) == [words(i, 30) for i in range(5)]
 
 
+def test_articles_that_few_pages_copy_stay():
+    menu, copied = "Home News Sport Weather Contact us", words(99, 80)
+    bodies = [f"{copied}</div><div>{words(i, 12)}" if i < 3 else words(i, 30) for i in range(20)]
+    texts = page_text.bundle_texts([f"<body><div>{menu}</div><div>{body}</div></body>" for body in bodies])
+    assert texts == [body.replace("</div><div>", " ") for body in bodies]
+    assert page_text.bundle_texts([f"<div>{copied}</div><p>{i}" for i in range(2)]) == [f"{copied} {i}" for i in range(2)]
+
+
 def test_suffix_array_equals_sorted_suffixes():
     rng = random.Random(8)
     for _ in range(50):
