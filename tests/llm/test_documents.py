@@ -200,6 +200,17 @@ def test_articles_that_few_pages_copy_stay():
     assert page_text.bundle_texts([f"<div>{copied}</div><p>{i}" for i in range(2)]) == [f"{copied} {i}" for i in range(2)]
 
 
+def test_boilerplate_is_counted_over_the_whole_host(spark, monkeypatch):
+    monkeypatch.setattr(page_text, "BUNDLE_PAGES", 4)
+    notice = words(98, 12)
+    bodies = [words(i, 30) for i in range(61)]
+    pages = [(i, f"http://a.b/{i}", f"<div>{body}</div>" + f"<div>{notice}</div>" * (i % 5 == 0)) for i, body in enumerate(bodies)]
+    pages.append((61, "http://c.d/", f"<div>{notice}</div>"))
+    frame = spark.createDataFrame(pages, "page_id bigint, url string, html string")
+    texts = {r.page_id: r.text for r in page_text.extract_main_text(frame).collect()}
+    assert texts == dict(enumerate([*bodies, notice]))
+
+
 def test_suffix_array_equals_sorted_suffixes():
     rng = random.Random(8)
     for _ in range(50):
