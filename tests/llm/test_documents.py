@@ -79,6 +79,14 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 3]
 
 
+def test_one_row_of_each_group_stays_where_ids_repeat_or_are_missing(spark):
+    a, b, c = (words(i, 80) for i in (1, 2, 3))
+    rows = [(1, a), (1, a), (2, a + " more"), (2, b), (None, c), (None, c), (None, a), (3, ""), (3, "")]
+    docs = doc_frame(spark, [text for _, text in rows], [i for i, _ in rows])
+    kept = near_duplicates.keep_one_of_each_group(spark, docs, "")
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(1, a), (2, b), (0, c), (3, ""), (3, "")])
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 120)] + [(7, 7)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()}

@@ -255,16 +255,8 @@ def _within_references(differences: DataFrame, percent: int) -> DataFrame:
         F.col("class_a").alias("a"), F.col("class_b").alias("b"))
 
 
-def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``.
-
-    Two texts are linked when the intersection of their shingle sets is at
-    least ``percent`` of the union; ``component_id`` is the smallest ``doc_id``
-    reachable over links. Null and empty texts, and texts of white space, have
-    no shingles and are linked with nothing, so they keep their own id. Rows with
-    equal ids are told apart by their texts; a null id never names a component
-    unless all its rows have none.
-    """
+def _grouped_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``doc_id``, row key, ``n_shingles`` and group (``grp``) of every row; ``grp`` means nothing where there are no shingles."""
     keyed = docs.select("doc_id", "text").withColumn(_ROW, F.xxhash64("doc_id", "text"))
     common = _share_counts(keyed, words)
     rows = cut_lineage(_signatures(keyed, words, percent, common), "shingle-prefixes")
@@ -303,8 +295,21 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     more = cut_lineage(_alike(across.union(within).distinct(), sets, percent), "other-links")
     groups = connected_components(cut_lineage(links.union(more), "links"))
 
-    labelled = rows.select("doc_id", "n_shingles", "class").join(
+    return rows.select("doc_id", _ROW, "n_shingles", "class").join(
         groups.withColumnRenamed("node", "class"), "class", "left").withColumn("grp", F.coalesce("component", "class"))
+
+
+def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """One row per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``.
+
+    Two texts are linked when the intersection of their shingle sets is at
+    least ``percent`` of the union; ``component_id`` is the smallest ``doc_id``
+    reachable over links. Null and empty texts, and texts of white space, have
+    no shingles and are linked with nothing, so they keep their own id. Rows with
+    equal ids are told apart by their texts; a null id never names a component
+    unless all its rows have none.
+    """
+    labelled = _grouped_rows(docs, words, percent)
     names = cut_lineage(labelled.where("n_shingles > 0").groupBy("grp").agg(F.min("doc_id").alias("least")), "group-names")
     return labelled.join(names, "grp", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"))
@@ -316,7 +321,16 @@ def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents without near duplicates: of each group the one with the smallest id stays."""
-    groups = near_duplicate_groups(docs)
-    dropped = cut_lineage(groups.where("doc_id != component_id").select("doc_id").distinct(), "near-duplicates")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """The documents without near duplicates: of each group one row with the smallest id stays.
+
+    Rows are told apart by id and text, so ids may repeat or be missing. Texts without shingles all stay.
+    """
+    rows = cut_lineage(_grouped_rows(docs, 5, 80).where("n_shingles > 0").select("doc_id", _ROW, "grp"), "grouped-rows")
+    kept = rows.groupBy("grp").agg(F.min(F.struct(F.isnull("doc_id").alias("missing"), "doc_id", _ROW)).alias("kept"))
+    counts = rows.groupBy("grp", _ROW).agg(F.count("*").alias("n")).join(kept, "grp")
+    # Rows to drop, and rows to keep of which there are several copies.
+    touched = cut_lineage(counts.withColumn("stays", F.col(_ROW) == F.col(f"kept.{_ROW}")).where("not stays or n > 1")
+                          .select(_ROW, "stays"), "near-duplicates")
+    keyed = docs.withColumn(_ROW, F.xxhash64("doc_id", "text"))
+    copies = keyed.join(touched.where("stays").select(_ROW), _ROW, "left_semi").dropDuplicates([_ROW])
+    return keyed.join(touched.select(_ROW), _ROW, "left_anti").unionByName(copies).select(*docs.columns)
