@@ -133,12 +133,13 @@ def mix_sources(docs: DataFrame, quality: DataFrame | None = None, weights: Sequ
     budgets = cut_lineage(mix_targets(sources, weights, most).withColumn("passes", passes)
                           .withColumn("rest", F.col("target") - F.col("passes") * F.col("source_size")), "source-budgets")
 
-    plan = budgets.drop("source").join(_draw(texts.select(_SOURCE, "key", "size"), budgets), _SOURCE)
+    # What belongs to sources is stored before it meets the texts, so that its size is known and a large source isn't shuffled.
+    plan = cut_lineage(budgets.drop("source").join(_draw(texts.select(_SOURCE, "key", "size"), budgets), _SOURCE), "source-plans")
     drawn = F.exists("spans", lambda s: (F.col("key") >= s["from"]) & (F.col("key") < s["to"]) & (F.col("size") <= s["most"]))
     planned = texts.join(plan, _SOURCE).withColumn("times", F.col("passes") + drawn.cast("int"))
     gap = F.abs(F.col("left") - F.col("size"))
-    last = planned.where((F.col("times") == F.col("passes")) & (gap < F.col("left"))).groupBy(_SOURCE).agg(
-        F.min(F.struct(gap.alias("gap"), "key"))["key"].alias("last"))
+    last = cut_lineage(planned.where((F.col("times") == F.col("passes")) & (gap < F.col("left"))).groupBy(_SOURCE).agg(
+        F.min(F.struct(gap.alias("gap"), "key"))["key"].alias("last")), "last-texts")
     times = F.col("times") + F.coalesce((F.col("key") == F.col("last")).cast("int"), F.lit(0))
     return planned.join(last, _SOURCE, "left").select(
         "doc_id", "source", "size", "source_size", "target", (F.col("size") * times).cast("bigint").alias("taken"))
