@@ -39,7 +39,7 @@ def required_staff(predicted, productivity, headcount, min_staff: int = 1, buffe
 
     Null when productivity is unknown. With zero productivity a positive demand
     needs the whole headcount, a negative one the minimum, and zero is
-    undefined. Otherwise ceil(demand * buffer / productivity), rounded to 9
+    undefined. Otherwise ceil(demand / productivity * buffer), rounded to 9
     decimals first so float noise never adds a person, clamped to
     [min_staff, headcount].
     """
@@ -47,7 +47,7 @@ def required_staff(predicted, productivity, headcount, min_staff: int = 1, buffe
     prod = F.col(productivity) if isinstance(productivity, str) else productivity
     h = F.col(headcount) if isinstance(headcount, str) else headcount
     lo = F.lit(min_staff).cast("bigint")
-    ratio = F.ceil(F.round(p * F.lit(buffer) / prod, 9)).cast("bigint")
+    ratio = F.ceil(F.round(p / prod * F.lit(buffer), 9)).cast("bigint")
     clamped = F.least(F.greatest(ratio, lo), h.cast("bigint"))
     return (
         F.when(prod.isNull() | p.isNull(), F.lit(None).cast("bigint"))

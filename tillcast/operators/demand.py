@@ -109,6 +109,23 @@ def align_features(rows: DataFrame, features, keep=(KEY, "date")) -> DataFrame:
     return rows.select(*[c for c in keep if c in present], *cols)
 
 
+def feature_layouts(demand: DataFrame) -> DataFrame:
+    """The demand features each tenant's own history has: the weekday, and an indicator for every daypart it ever had."""
+    seen = demand.groupBy(KEY).agg(F.collect_set(F.concat(F.lit("daypart_"), F.col("daypart"))).alias("_seen"))
+    names = F.filter(F.array(*map(F.lit, DEMAND_FEATURES)), lambda c: (c == "day_of_week") | F.array_contains("_seen", c))
+    return seen.select(KEY, names.alias("feature_names"))
+
+
+def conform_features(slots: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Slots with the values of their tenant's features, in the order in which its layout names them.
+
+    A slot of a daypart that the tenant never had is 0 in every indicator.
+    """
+    own = F.concat(F.lit("daypart_"), F.col("daypart"))
+    value = lambda name: F.when(name == "day_of_week", F.col("day_of_week").cast("double")).otherwise((name == own).cast("double"))
+    return slots.join(layouts, KEY).select(KEY, "date", "daypart", "feature_names", F.transform("feature_names", value).alias("features"))
+
+
 def demand_holdout_split(rows: DataFrame, n: int = HOLDOUT_DATES) -> DataFrame:
     """Marks rows on each tenant's n latest distinct demand dates as test rows."""
     w = Window.partitionBy(KEY).orderBy(F.col("date").desc())

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from tillcast.models import cell_mean, linear, store
 from tillcast.operators import bills as bill_ops
 from tillcast.operators import demand, forecast, sales, tenants
-from tillcast.plans import landing
+from tillcast.plans import landing, new_tenants, weekly
 from tillcast.plans import sales as sales_plans
 from tillcast.plans import staffing as staffing_plans
 from tillcast.session import checkpoint_root, run_folder
@@ -227,6 +227,13 @@ def productivity_join(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def align_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The features of every future shift in the layout of its tenant's own demand history."""
+    shifts = _activity(spark, folder)
+    slots = demand.future_slots(demand.staffing_origin(shifts))
+    return demand.conform_features(slots, demand.feature_layouts(shifts))
+
+
 def cell_mean_demand_model(spark: SparkSession, folder: str) -> DataFrame:
     return staffing_plans.cell_mean_model(_bills(spark, folder)).drop("train_rows")
 
@@ -306,7 +313,7 @@ def demand_training(spark: SparkSession, folder: str) -> DataFrame:
     return staffing_plans.demand_training(spark, _configs(spark, folder), _bills(spark, folder), out)
 
 
-def _plan_from_saved_model(spark: SparkSession, folder: str, job: str, detailed: bool) -> DataFrame:
+def _plan_from_saved_model(spark: SparkSession, folder: str, job: str, detailed: bool, buffer: float = 1.0) -> DataFrame:
     checkpoint_root(spark)
     root = run_folder(spark, job)
     chosen = sales_plans.selected_bills(_configs(spark, folder), _bills(spark, folder))
@@ -314,7 +321,7 @@ def _plan_from_saved_model(spark: SparkSession, folder: str, job: str, detailed:
     out = staffing_plans.StaffingOutputs(models=f"{root}/models", plan=f"{root}/plan")
     staffing_plans.train_from_shifts(spark, shifts, out).count()
     cells = staffing_plans.load_demand_cells(spark, out.models)
-    staffing_plans.plan_from_shifts(shifts, cells, out.plan, detailed)
+    staffing_plans.plan_from_shifts(shifts, cells, out.plan, detailed, buffer=buffer)
     cols = ["date", "daypart", "day_of_week", "predicted_bills", "avg_bills_per_staff", "headcount",
             "required_staff"] if detailed else ["date", "daypart", "predicted_bills", "required_staff"]
     return staffing_plans.read_plan(spark, out.plan, detailed).select(KEY, *cols)
@@ -329,6 +336,35 @@ def cell_mean_staffing_plan(spark: SparkSession, folder: str) -> DataFrame:
     return _plan_from_saved_model(spark, folder, "cell_mean_staffing_plan", detailed=True)
 
 
+# Demand raised by this factor before staff is rounded up, as a margin for busy days.
+SAFETY_BUFFER = 1.1
+
+
+def staffing_plan_buffer(spark: SparkSession, folder: str) -> DataFrame:
+    """The shift plan with a tenth more staff than expected demand asks for, within the tenant's headcount."""
+    return _plan_from_saved_model(spark, folder, "staffing_plan_buffer", detailed=True, buffer=SAFETY_BUFFER)
+
+
+def staffing_plan_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How the shift plan would have done on each tenant's last 7 demand dates."""
+    chosen = sales_plans.selected_bills(_configs(spark, folder), _bills(spark, folder))
+    return staffing_plans.staffing_backtest(cut_lineage(staffing_plans.activity(chosen), "shifts"))
+
+
+def new_tenant_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the forecasts of tenants too new for a model of their own, as CSV per tenant, and returns them."""
+    path = f"{run_folder(spark, 'new_tenant_forecast')}/forecast"
+    daily = cut_lineage(sales.daily_sales(sales_plans.selected_bills(_configs(spark, folder), _bills(spark, folder))), "daily")
+    forecasts = cut_lineage(new_tenants.new_tenant_forecast(daily), "new-tenant-forecast")
+    write_tenant_csv(forecasts, path, ["date", "predicted_sales"], ["date"])
+    return forecasts
+
+
+def weekly_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Trains, forecasts and plans for every registry tenant and returns the report of the run."""
+    return weekly.weekly_run(spark, _configs(spark, folder), _bills(spark, folder), run_folder(spark, "weekly_run"))
+
+
 # Exports and model storage ----------------------------------------------------------
 
 DAILY_CSV_SCHEMA = T.StructType(
@@ -428,6 +464,11 @@ def bills_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return landing.read_current_bills(spark, path)
 
 
+def sales_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily sales before and after repeats, corrections and deletions of bills."""
+    return landing.sales_restatement(_bills(spark, folder), _updates(spark, folder))
+
+
 def daily_sales_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Stores daily sales of bills landed before the cutoff, then adds the bills landed since."""
     checkpoint_root(spark)

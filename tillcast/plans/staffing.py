@@ -150,6 +150,25 @@ def plan_from_shifts(shifts: DataFrame, cells: DataFrame, plan_path: str | None
     return rows.select(KEY, *cols)
 
 
+def staffing_backtest(shifts: DataFrame) -> DataFrame:
+    """Plans each tenant's last 7 demand dates from what was known before them, beside what they turned out to need.
+
+    ``required_staff`` follows from predicted, ``needed_staff`` from actual bills, both
+    with the productivity and headcount of earlier dates only; ``staff_on_shift``
+    counts the employees who were there. Tenants without earlier demand have no rows.
+    """
+    split = demand.demand_holdout_split(demand.daypart_demand(shifts))
+    test = split.where(F.col("is_test"))
+    earlier = shifts.join(test.groupBy(KEY).agg(F.min("date").alias("_cut")), KEY).where(F.col("date") < F.col("_cut")).drop("_cut")
+    predicted = cell_mean.predict(test, cell_mean.fit(split.where(~F.col("is_test"))), output="predicted_bills")
+    known = demand.productivity_join(predicted, demand.daypart_productivity(demand.employee_shift(earlier)), demand.headcount(earlier))
+    present = shifts.groupBy(KEY, "date", "daypart").agg(F.count("employee_id").alias("staff_on_shift"))
+    staff = {name: required_staff(F.col(bills).cast("double"), "avg_bills_per_staff", "headcount").alias(name)
+             for name, bills in (("required_staff", "predicted_bills"), ("needed_staff", "total_bills"))}
+    return known.join(present, [KEY, "date", "daypart"]).select(
+        KEY, "date", "daypart", "total_bills", "predicted_bills", *staff.values(), "staff_on_shift")
+
+
 PLAN_CSV_SCHEMA = T.StructType(
     [
         T.StructField("date", T.DateType()),
