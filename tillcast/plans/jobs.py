@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tillcast.models import cell_mean, linear, store
+from tillcast.models import cell_mean, counts, linear, store
 from tillcast.operators import bills as bill_ops
 from tillcast.operators import demand, forecast, sales, tenants
-from tillcast.plans import landing, new_tenants, weekly
+from tillcast.plans import landing, model_choice, new_tenants, weekly
 from tillcast.plans import sales as sales_plans
 from tillcast.plans import staffing as staffing_plans
 from tillcast.session import checkpoint_root, run_folder
@@ -365,6 +365,23 @@ def weekly_run(spark: SparkSession, folder: str) -> DataFrame:
     return weekly.weekly_run(spark, _configs(spark, folder), _bills(spark, folder), run_folder(spark, "weekly_run"))
 
 
+def sales_model_choice(spark: SparkSession, folder: str) -> DataFrame:
+    """Chooses, stores and publishes the best sales model of every registry tenant, and reports all candidates' errors."""
+    root = run_folder(spark, "sales_model_choice")
+    daily = cut_lineage(sales.daily_sales(sales_plans.selected_bills(_configs(spark, folder), _bills(spark, folder))), "daily")
+    return model_choice.choose_sales_model(spark, daily, f"{root}/models", f"{root}/published_models")
+
+
+def count_demand_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fits, stores and publishes the count model of demand for every registry tenant, and returns its expected bills."""
+    root = run_folder(spark, "count_demand_model")
+    split = staffing_plans.demand_split(sales_plans.selected_bills(_configs(spark, folder), _bills(spark, folder)))
+    cells = cut_lineage(counts.fit(split.where("not is_test")), "count-model")
+    store.save(store.cell_models(cells, store.COUNT_DEMAND_TASK, demand.DEMAND_FEATURES, "counts"), f"{root}/models")
+    published = store.publish(spark, f"{root}/models", f"{root}/published_models", store.COUNT_DEMAND_TASK)
+    return store.as_cells(published).select(KEY, "day_of_week", "daypart", "predicted_bills")
+
+
 # Exports and model storage ----------------------------------------------------------
 
 DAILY_CSV_SCHEMA = T.StructType(
