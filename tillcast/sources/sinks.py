@@ -8,7 +8,7 @@ leaves all others in place.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -60,16 +60,25 @@ def cut_lineage(df: DataFrame, name: str) -> DataFrame:
 
 
 @contextmanager
-def stages_removed(spark: SparkSession) -> Iterator[None]:
+def stages_removed(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
     """Removes at the end what :func:`cut_lineage` wrote inside the block.
 
-    For steps that write their result themselves, so nothing reads the staged
-    rows afterwards: a stream would otherwise leave a copy of every batch.
+    For steps whose staged rows nothing reads afterwards: a stream would
+    otherwise leave a copy of every batch. The block gets a function like
+    :func:`cut_lineage` for results that stay when it ends.
     """
-    staged: list[str] = []
+    outer, staged = _STAGED.get(), []
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        inner = _STAGED.set(outer)
+        try:
+            return cut_lineage(df, name)
+        finally:
+            _STAGED.reset(inner)
+
     token = _STAGED.set(staged)
     try:
-        yield
+        yield keep
     finally:
         _STAGED.reset(token)
         for path in staged:
