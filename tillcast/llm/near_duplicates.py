@@ -17,18 +17,20 @@ their differences to any third set, and few variants share those.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm.components import connected_components
 from tillcast.llm.units import text_slices
-from tillcast.sources.sinks import cut_lineage
+from tillcast.sources.sinks import cut_lineage, stages_removed
 from tillcast.sources.tables import table_path
 
 # The most common shingles, whose counts order the prefixes: a list of fixed size, so that every worker can hold it.
@@ -41,6 +43,10 @@ COMPARE_COST = 100.0
 RARE_COUNT = 1.1
 # From this many variants of one text on, describing each by its differences is cheaper than comparing them in pairs.
 MANY_VARIANTS = 16
+# The filter of wanted rows has this many words of 64 bits, 2 MB whatever the size of the corpus.
+FILTER_WORDS = 1 << 18
+# Sets that a task keeps at hand, since the same text is compared with many others in a row.
+REMEMBERED = 64
 _ROW = "_near_row"
 
 
@@ -137,39 +143,57 @@ def _signatures(keyed: DataFrame, words: int, percent: int, common: Broadcast) -
         run, f"doc_id {kind}, {_ROW} bigint, n_shingles bigint, class bigint, prefix array<bigint>, demand int, typical float")
 
 
-def _sets(keyed: DataFrame, pairs: DataFrame, classes: DataFrame, words: int) -> DataFrame:
-    """(``class``, ``shingles``) of all classes in ``pairs``, computed from the text of one row of each."""
+def _maybe_in(keys: DataFrame) -> Callable[[Column], Column]:
+    """A test that every row key of ``keys`` passes, and few others: one bit for each key in a list of fixed size."""
+    words = keys.groupBy(F.pmod(F.shiftright(_ROW, 6), F.lit(FILTER_WORDS)).alias("at")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast({_ROW} & 63 as int))")).alias("bits")).toPandas()
+    bits = np.zeros(FILTER_WORDS, np.int64)
+    bits[words["at"].to_numpy(np.int64)] = words["bits"]
+    shared = keys.sparkSession.sparkContext.broadcast(bits)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, texts in text_slices(batch.column(1).to_pylist()):
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(start, len(texts)),
-                    pa.array([shingle_set(t, words).tobytes() for t in texts], pa.binary())], names=["class", "shingles"])
+    @F.pandas_udf("boolean")
+    def passes(rows: pd.Series) -> pd.Series:
+        rows = rows.to_numpy(np.int64)
+        return pd.Series((shared.value[(rows >> 6) % FILTER_WORDS] >> (rows & 63)) & 1 == 1)
+
+    return passes
+
+
+def _texts(keyed: DataFrame, pairs: DataFrame, classes: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """(``class``, ``text``) of one row of each class in ``pairs``; those in ``known`` are taken from there.
 
+    Most texts are in no pair; they are dropped before the others are shuffled.
+    """
     named = pairs.select(F.col("a").alias("class")).union(pairs.select(F.col("b").alias("class"))).distinct()
+    if known is not None:
+        named = named.join(known.select("class"), "class", "left_anti")
     wanted = cut_lineage(classes.select("class", _ROW).join(named, "class"), "compared-classes")
-    rows = keyed.select(_ROW, "text").join(wanted, _ROW).select("class", "text")
-    return cut_lineage(rows.mapInArrow(run, "class bigint, shingles binary"), "shingle-sets").dropDuplicates(["class"])
+    texts = cut_lineage(keyed.select(_ROW, "text").where(_maybe_in(wanted)(_ROW)).join(wanted, _ROW).select("class", "text"), "compared-texts")
+    return texts if known is None else known.union(texts)
+
+
+def _with_texts(pairs: DataFrame, texts: DataFrame, one: str, two: str) -> DataFrame:
+    """``pairs`` with the texts ``x`` and ``y`` of the classes in columns ``one`` and ``two``."""
+    once = texts.dropDuplicates(["class"])
+    return (pairs.join(once.select(F.col("class").alias(one), F.col("text").alias("x")), one)
+            .join(once.select(F.col("class").alias(two), F.col("text").alias("y")), two))
 
 
-def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets are at least ``percent`` alike."""
+def _alike(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose shingle sets are at least ``percent`` alike."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        set_of = lru_cache(maxsize=REMEMBERED)(lambda text: shingle_set(text, words))
         for batch in batches:
             keep = []
             for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = np.frombuffer(x.as_buffer(), np.int64), np.frombuffer(y.as_buffer(), np.int64)
-                both = np.concatenate([x, y])
+                both = np.concatenate([set_of(x.as_py()), set_of(y.as_py())])
                 both.sort(kind="stable")
                 shared = int(np.count_nonzero(both[1:] == both[:-1]))
                 keep.append(100 * shared >= percent * (len(both) - shared))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    left = sets.select(F.col("class").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("class").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(run, "a bigint, b bigint")
+    return _with_texts(pairs, texts, "a", "b").select("a", "b", "x", "y").mapInArrow(run, "a bigint, b bigint")
 
 
 def _candidates(matches: DataFrame, percent: int) -> DataFrame:
@@ -205,7 +229,7 @@ def _across_references(open_shingles: DataFrame, percent: int) -> DataFrame:
     return _candidates(crossed.where("g_a != g_b").withColumn("demand", F.least("d_a", "d_b")), percent)
 
 
-def _differences(members: DataFrame, sets: DataFrame, percent: int, common: Broadcast) -> DataFrame:
+def _differences(members: DataFrame, texts: DataFrame, words: int, percent: int, common: Broadcast) -> DataFrame:
     """For each of ``members`` (``class``, ``ref``, ``grp``) what sets it off from its reference.
 
     ``apart`` counts the shingles that only one of the two holds and ``n`` those
@@ -215,10 +239,11 @@ def _differences(members: DataFrame, sets: DataFrame, percent: int, common: Broa
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        set_of = lru_cache(maxsize=REMEMBERED)(lambda text: shingle_set(text, words))
         for batch in batches:
             sizes, apart, rarest = [], [], []
             for x, y in zip(batch.column(3), batch.column(4)):
-                x, y = np.frombuffer(x.as_buffer(), np.int64), np.frombuffer(y.as_buffer(), np.int64)
+                x, y = set_of(x.as_py()), set_of(y.as_py())
                 own, lacking = np.setdiff1d(x, y, assume_unique=True), np.setdiff1d(y, x, assume_unique=True)
                 own = own[np.argsort(_counts(own, common.value), kind="stable")]
                 lacking = lacking[np.argsort(-_counts(lacking, common.value), kind="stable")]
@@ -229,10 +254,8 @@ def _differences(members: DataFrame, sets: DataFrame, percent: int, common: Broa
                 [*batch.columns[:3], pa.array(sizes, pa.int64()), pa.array(apart, pa.int64()), pa.array(rarest, pa.list_(pa.int64()))],
                 names=["class", "ref", "grp", "n", "apart", "rarest"])
 
-    return (members.join(sets.withColumnRenamed("shingles", "x"), "class")
-            .join(sets.select(F.col("class").alias("ref"), F.col("shingles").alias("y")), "ref")
-            .select("class", "ref", "grp", "x", "y")
-            .mapInArrow(run, "class bigint, ref bigint, grp bigint, n bigint, apart bigint, rarest array<bigint>"))
+    return _with_texts(members, texts, "class", "ref").select("class", "ref", "grp", "x", "y").mapInArrow(
+        run, "class bigint, ref bigint, grp bigint, n bigint, apart bigint, rarest array<bigint>")
 
 
 def _within_references(differences: DataFrame, percent: int) -> DataFrame:
@@ -257,6 +280,11 @@ def _within_references(differences: DataFrame, percent: int) -> DataFrame:
 
 def _grouped_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """``doc_id``, row key, ``n_shingles`` and group (``grp``) of every row; ``grp`` means nothing where there are no shingles."""
+    with stages_removed(docs.sparkSession) as keep:
+        return keep(_grouped(docs, words, percent), "near-duplicate-groups")
+
+
+def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     keyed = docs.select("doc_id", "text").withColumn(_ROW, F.xxhash64("doc_id", "text"))
     common = _share_counts(keyed, words)
     rows = cut_lineage(_signatures(keyed, words, percent, common), "shingle-prefixes")
@@ -264,17 +292,20 @@ def _grouped_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
     classes = cut_lineage(filled.groupBy("class").agg(
         F.min(_ROW).alias(_ROW), F.min("n_shingles").alias("n"), F.min("demand").alias("demand"),
         F.min("typical").alias("typical")), "shingle-classes")
-    entries = (filled.select("class", "prefix").dropDuplicates(["class"])
-               .select("class", F.explode("prefix").alias("shingle")).repartition("shingle"))
-    several = entries.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1").select("shingle")
-    shared = cut_lineage(entries.join(several, "shingle"), "shared-shingles").join(classes.drop(_ROW), "class")
+    entries = filled.select("class", "prefix").dropDuplicates(["class"]).select("class", F.explode("prefix").alias("shingle"))
+    # A window needs one shuffle of the entries, where counting and joining the counts would need two.
+    holders = Window.partitionBy("shingle")
+    several = F.min("class").over(holders) != F.max("class").over(holders)
+    shared = cut_lineage(entries.withColumn("several", several).where("several").drop("several"), "shared-shingles").join(
+        classes.drop(_ROW), "class")
 
     hubs = shared.groupBy("shingle").agg(F.max(F.struct("typical", "class", "n", "demand")).alias("hub"))
     with_hub = shared.join(hubs, "shingle").where("class != hub.class").select(
         F.col("hub.class").alias("a"), F.col("class").alias("b"), F.col("hub.n").alias("n_a"), F.col("n").alias("n_b"),
         F.least("demand", "hub.demand").alias("demand"))
     pairs = cut_lineage(_candidates(with_hub, percent), "hub-pairs")
-    links = cut_lineage(_alike(pairs, _sets(keyed, pairs, classes, words), percent), "hub-links")
+    texts = _texts(keyed, pairs, classes)
+    links = cut_lineage(_alike(pairs, texts, words, percent), "hub-links")
     groups = connected_components(links)
 
     groups = groups.withColumnRenamed("node", "class")
@@ -290,9 +321,9 @@ def _grouped_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
     split = members.groupBy("ref").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low != high")
     members = cut_lineage(members.join(split.select("ref"), "ref"), "open-references")
     compared = members.select(F.col("class").alias("a"), F.col("ref").alias("b")).union(across)
-    sets = _sets(keyed, compared, classes, words)
-    within = _within_references(cut_lineage(_differences(members, sets, percent, common), "differences"), percent)
-    more = cut_lineage(_alike(across.union(within).distinct(), sets, percent), "other-links")
+    texts = _texts(keyed, compared, classes, texts)
+    within = _within_references(cut_lineage(_differences(members, texts, words, percent, common), "differences"), percent)
+    more = cut_lineage(_alike(across.union(within).distinct(), texts, words, percent), "other-links")
     groups = connected_components(cut_lineage(links.union(more), "links"))
 
     return rows.select("doc_id", _ROW, "n_shingles", "class").join(
