@@ -77,6 +77,21 @@ def test_daypart_demand_stream_matches_batch(spark, tmp_path):
     assert _rows(got, *cols) == _rows(want, *cols)
 
 
+def test_employee_shift_stream_counts_a_bill_once_in_any_batch(spark, tmp_path):
+    # Besides the rows above: a bill sent again later, once for the same employee and once for another, and codes that differ in case.
+    again = [("a", 1, "e1", "2024-03-01 09:30:00", 10.0, T(2024, 3, 21)), ("a", 1, "e2", "2024-03-01 09:00:00", 10.0, T(2024, 3, 22)),
+             ("a", None, "e3", "2024-03-01 09:00:00", 1.0, T(2024, 3, 22)), ("a", 9, "E1", "2024-03-01 09:00:00", 1.0, T(2024, 3, 23))]
+    source, result, parts, ckpt = (str(tmp_path / name) for name in ("in", "result", "productivity", "ckpt"))
+    for rows in (ROWS, again):
+        _write_files(spark, _by_landing_day(rows), tmp_path / "in", tmp_path / "scratch")
+        stream_jobs.run_employee_shift_stream(spark, source, result, parts, ckpt, max_files_per_trigger=2)
+    want = demand.employee_shift(demand.shift_activity(bill_ops.operating_hours(bills_frame(spark, ROWS + again))))
+    cols = ("client_id", "date", "daypart", "employee_id", "bills_per_employee")
+    assert _rows(stream_jobs.read_employee_shift_result(spark, result), *cols) == _rows(want, *cols)
+    assert _rows(stream_jobs.read_productivity_result(spark, parts), "client_id", "daypart", "avg_bills_per_staff") == _rows(
+        demand.daypart_productivity(want), "client_id", "daypart", "avg_bills_per_staff")
+
+
 def test_incremental_daily_sales_rerun_counts_nothing_twice(spark, tmp_path):
     bills = bills_frame(spark, ROWS)
     state = str(tmp_path / "state")

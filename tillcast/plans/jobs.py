@@ -518,6 +518,15 @@ def daypart_demand_stream(spark: SparkSession, folder: str) -> DataFrame:
     return stream_jobs.read_daypart_demand_result(spark, f"{root}/result")
 
 
+def employee_shift_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the bills through the distinct counts of every employee's shifts and returns the result table."""
+    checkpoint_root(spark)
+    root = run_folder(spark, "employee_shift_stream")
+    stream_jobs.run_employee_shift_stream(spark, _stream_source(folder, "bills"), f"{root}/result", f"{root}/productivity",
+                                          f"{root}/checkpoint")
+    return stream_jobs.read_employee_shift_result(spark, f"{root}/result")
+
+
 def bill_changes_stream_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Streams the change feed into the bill version table and returns the current bills."""
     checkpoint_root(spark)

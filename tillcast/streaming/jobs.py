@@ -126,6 +126,64 @@ def read_daypart_demand_result(spark: SparkSession, result_path: str) -> DataFra
     return table.select(KEY, "date", "daypart", "total_bills", day_of_week("date").alias("day_of_week"))
 
 
+SHIFT_RESULT_SCHEMA = T.StructType(
+    [
+        T.StructField("date", T.DateType()),
+        T.StructField("daypart", T.StringType()),
+        T.StructField("employee_id", T.StringType()),
+        T.StructField("bills_per_employee", T.LongType()),
+        T.StructField(KEY, T.StringType()),
+        T.StructField("month", T.StringType()),
+    ]
+)
+PRODUCTIVITY_PARTS_SCHEMA = T.StructType(
+    [
+        T.StructField("daypart", T.StringType()),
+        T.StructField("bills", T.LongType()),
+        T.StructField("shifts", T.LongType()),
+        T.StructField(KEY, T.StringType()),
+        T.StructField("month", T.StringType()),
+    ]
+)
+
+
+def run_employee_shift_stream(spark: SparkSession, source: str, result_path: str, productivity_path: str, checkpoint: str,
+                              max_files_per_trigger: int | None = None) -> None:
+    """Keeps distinct bills per employee and shift current, and with them staff productivity, from a bills file stream.
+
+    A bill sent again must not count twice, in whatever later batch it comes, so
+    the state of a shift is the set of its bill ids: a few dozen for one employee.
+    Productivity is kept as sums per month, and a batch renews those of the months
+    it touches from the shift table, which makes a repeated batch harmless.
+    """
+    bills = read_file_stream(spark, source, schemas.BILLS, max_files_per_trigger)
+    shifts = operating_hours(bills).where(F.col("employee_id").isNotNull()).groupBy(
+        KEY, F.col("bill_date").alias("date"), "daypart", "employee_id").agg(
+        F.size(F.collect_set("bill_id")).cast("bigint").alias("bills_per_employee"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with stages_removed(spark):
+            changed = cut_lineage(batch, "changed-shifts")
+            _upsert_totals(spark, changed, result_path, [KEY, "date", "daypart", "employee_id"], SHIFT_RESULT_SCHEMA)
+            months = changed.select(F.date_format("date", "yyyy-MM").alias("month"))
+            parts = touched_rows(spark, result_path, SHIFT_RESULT_SCHEMA, months, RESULT_PARTITIONS).groupBy(KEY, "month", "daypart").agg(
+                F.sum("bills_per_employee").alias("bills"), F.count("*").alias("shifts"))
+            rewrite_partitions(parts.select(*PRODUCTIVITY_PARTS_SCHEMA.names), productivity_path, RESULT_PARTITIONS, "productivity")
+
+    _run(shifts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+
+
+def read_employee_shift_result(spark: SparkSession, result_path: str) -> DataFrame:
+    table = spark.read.schema(SHIFT_RESULT_SCHEMA).parquet(result_path)
+    return table.select(KEY, "date", "daypart", "employee_id", "bills_per_employee")
+
+
+def read_productivity_result(spark: SparkSession, productivity_path: str) -> DataFrame:
+    """Average bills per employee and shift, per tenant and daypart."""
+    parts = spark.read.schema(PRODUCTIVITY_PARTS_SCHEMA).parquet(productivity_path)
+    return parts.groupBy(KEY, "daypart").agg((F.sum("bills") / F.sum("shifts")).alias("avg_bills_per_staff"))
+
+
 def run_bill_changes_stream(spark: SparkSession, bills: DataFrame, source: str, version_table: str,
                             checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Merges change-feed files into the bill version table as they arrive.
