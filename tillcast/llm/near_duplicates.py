@@ -218,10 +218,13 @@ def _references(open_shingles: DataFrame) -> DataFrame:
 def _across_references(open_shingles: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs of sets with different references, by the shingles of their prefixes.
 
-    References are paired before their members, so members of one reference never meet.
+    References are paired before their members, so members of one reference never meet,
+    and only where some of their members have sizes that allow alike sets.
     """
-    refs = open_shingles.select("shingle", "ref").distinct()
-    crossed = refs.withColumnRenamed("ref", "ref_a").join(refs.withColumnRenamed("ref", "ref_b"), "shingle").where("ref_a < ref_b")
+    refs = open_shingles.groupBy("shingle", "ref").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    one, two = (refs.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("ref", "least", "most"))) for side in "ab")
+    crossed = one.join(two, "shingle").where(
+        f"ref_a < ref_b and most_a * 100 >= least_b * {percent} and most_b * 100 >= least_a * {percent}").select("shingle", "ref_a", "ref_b")
     for side in "ab":
         crossed = crossed.join(open_shingles.select(
             "shingle", F.col("ref").alias(f"ref_{side}"), F.col("class").alias(side), F.col("n").alias(f"n_{side}"),
