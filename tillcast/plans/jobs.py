@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from tillcast.models import cell_mean, counts, linear, store
 from tillcast.operators import bills as bill_ops
 from tillcast.operators import demand, forecast, sales, tenants
-from tillcast.plans import landing, model_choice, new_tenants, weekly
+from tillcast.plans import landing, model_choice, new_tenants, refresh, weekly
 from tillcast.plans import sales as sales_plans
 from tillcast.plans import staffing as staffing_plans
 from tillcast.session import checkpoint_root, run_folder
@@ -496,6 +496,14 @@ def daily_sales_incremental(spark: SparkSession, folder: str) -> DataFrame:
     return landing.read_daily_sales(spark, state)
 
 
+def sales_model_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores features and models of the bills landed before the cutoff, then takes in the others and reports the change."""
+    state = f"{run_folder(spark, 'sales_model_refresh')}/state"
+    configs, bills = _configs(spark, folder), _bills(spark, folder)
+    refresh.refresh_sales_models(spark, configs, bills, state, until=INCREMENT_CUTOFF)
+    return refresh.refresh_sales_models(spark, configs, bills, state)
+
+
 def _stream_source(folder: str, table: str) -> str:
     """A pattern for all files of a table, be it one file or a folder of files (a stream takes no single file)."""
     return f"{table_path(folder, table)}*"
