@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tillcast.models import cell_mean, counts, linear, store
+from tillcast.operators import as_known
 from tillcast.operators import bills as bill_ops
 from tillcast.operators import demand, forecast, sales, tenants
-from tillcast.plans import landing, model_choice, new_tenants, refresh, weekly
+from tillcast.plans import forecast_range, landing, model_choice, new_tenants, refresh, weekly
 from tillcast.plans import sales as sales_plans
 from tillcast.plans import staffing as staffing_plans
 from tillcast.session import checkpoint_root, run_folder
@@ -124,6 +125,11 @@ def leak_free_sales_features(spark: SparkSession, folder: str) -> DataFrame:
     return sales.sales_features(_daily(spark, folder), leak_free=True)
 
 
+def sales_features_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    """Features of every past day from the bills that had landed by its midnight, for models that train on what forecasts see."""
+    return as_known.sales_features_as_known(_bills(spark, folder))
+
+
 def drop_warmup(spark: SparkSession, folder: str) -> DataFrame:
     return _usable(spark, folder)
 
@@ -360,6 +366,15 @@ def new_tenant_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecasts
 
 
+def sales_forecast_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the coming week's forecasts with their ranges as CSV per tenant, and returns them with those of the last 7 dates."""
+    path = f"{run_folder(spark, 'sales_forecast_range')}/forecast"
+    daily = sales.daily_sales(sales_plans.selected_bills(_configs(spark, folder), _bills(spark, folder)))
+    ranges = cut_lineage(forecast_range.forecast_ranges(daily), "forecast-ranges")
+    write_tenant_csv(ranges.where("actual_sales is null"), path, ["date", "predicted_sales", "lower_sales", "upper_sales"], ["date"])
+    return ranges
+
+
 def weekly_run(spark: SparkSession, folder: str) -> DataFrame:
     """Trains, forecasts and plans for every registry tenant and returns the report of the run."""
     return weekly.weekly_run(spark, _configs(spark, folder), _bills(spark, folder), run_folder(spark, "weekly_run"))
