@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 
 import pytest
+from pyspark.sql.types import StructField, StructType
 
 from helpers import daily_frame
 from tillcast import schemas
@@ -19,10 +20,11 @@ def _landed(spark, rows):
     """Bills of (client, open day number, total, landing day number); a landing day of None was not recorded."""
     def at(day, hour):
         return T.combine(START, datetime.time(hour)) + datetime.timedelta(days=day)
+    nullable = StructType([StructField(f.name, f.dataType) for f in schemas.BILLS.fields])
     full = [dict(client_id=c, bill_id=i, bill_total=t, bill_open_date_time=None if d is None else str(at(d, 12)),
                  ingested_at=None if landed is None else at(landed, 0 if landed > (d or 0) else 13))
             for i, (c, d, t, landed) in enumerate(rows)]
-    return spark.createDataFrame([tuple(r.get(f.name) for f in schemas.BILLS.fields) for r in full], schemas.BILLS)
+    return spark.createDataFrame([tuple(r.get(f.name) for f in schemas.BILLS.fields) for r in full], nullable)
 
 
 def test_a_day_sees_only_what_had_landed_before_it(spark):
