@@ -10,7 +10,9 @@ merging one pair at a time.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -147,6 +149,12 @@ class ByteBpe:
         return [data[a:b].decode("utf-8", "replace") for a, b in zip(before[ends - lengths], before[ends])]
 
 
+@lru_cache(maxsize=1)
+def bpe_of_run(run: str, vocabulary: str) -> ByteBpe:
+    """The vocabulary's encoder, shared by the tasks that a worker does for one ``run`` of a job, as are the words it knows."""
+    return ByteBpe(vocabulary)
+
+
 def encode_and_decode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Token ids of every text (null counts as empty) and the text decoded from them.
 
@@ -155,10 +163,10 @@ def encode_and_decode(docs: DataFrame, vocabulary: str | None = None) -> DataFra
     Repeated rows are encoded each on their own, and an empty table gives no rows.
     ``vocabulary`` is the path of a byte-level BPE tokenizer file.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
+    shared, this_run = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary)), uuid.uuid4().hex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ByteBpe(shared.value)
+        bpe = bpe_of_run(this_run, shared.value)
         for batch in batches:
             doc_ids = batch.column(0)
             for start, texts in text_slices(batch.column(1).to_pylist()):

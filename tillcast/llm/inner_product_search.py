@@ -48,21 +48,35 @@ def _distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 0))
 
 
-def best_of_block(queries: np.ndarray, query_rows: np.ndarray, vectors: np.ndarray, ids: np.ndarray, rows: np.ndarray,
-                  pivots: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+def with_pivot_distances(blocks: DataFrame, pivots: dict[int, np.ndarray]) -> DataFrame:
+    """Adds ``near`` to packed blocks: the distance of each vector to each pivot of its length."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = []
+            for size, ids, parts in zip(*(batch.column(c).to_pylist() for c in ("size", "ids", "parts"))):
+                vectors = np.frombuffer(parts, np.int64).reshape(len(ids) // 8, size).astype(float)
+                near.append(_distances(vectors, pivots.get(size, np.zeros((0, size)))).tobytes())
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(near, pa.binary())], names=[*batch.schema.names, "near"])
+
+    return blocks.mapInArrow(run, "size int, ids binary, rows binary, parts binary, near binary")
+
+
+def best_of_block(queries: np.ndarray, query_rows: np.ndarray, q_near: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
+                  rows: np.ndarray, near: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each query the places and scores of its ``k`` best vectors of a block, ties to the smaller id.
 
-    A vector whose row number is the query's own takes no part.
+    ``q_near`` and ``near`` hold distances to the pivots. A vector whose row number is
+    the query's own takes no part.
     """
     # Doubles hold whole numbers up to 2**53 exactly; larger scores are computed in integers.
     reach = np.abs(queries).max(initial=0).astype(float) * np.abs(vectors).max(initial=0) * max(1, vectors.shape[1])
     exact = reach < 2.0**53
-    q, v, p = (x.astype(float) for x in (queries, vectors, pivots))
-    near, lengths = _distances(v, p), (v**2).sum(1)
-    q_near, q_lengths = _distances(q, p), (q**2).sum(1)
+    q, v = queries.astype(float), vectors.astype(float)
+    lengths, q_lengths = (v**2).sum(1), (q**2).sum(1)
     found = []
     for i in range(len(q)):
-        gap = np.abs(near - q_near[i]).max(axis=1) if len(p) else np.zeros(len(v))
+        gap = np.abs(near - q_near[i]).max(axis=1) if near.shape[1] else np.zeros(len(v))
         # The slack covers the rounding of square roots.
         bounds = (lengths + q_lengths[i]) * (0.5 + 1e-9) - gap**2 / 2 + 1
         bounds[rows == query_rows[i]] = -np.inf
@@ -95,9 +109,8 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame
     numbered = cut_lineage(usable.select("vec_id", F.monotonically_increasing_id().alias("row"), "parts"), "vectors")
     queries = numbered.where(is_query)
     pivot_rows = numbered.orderBy(F.xxhash64("vec_id"), "row").limit(PIVOTS).select("parts").collect()
-    pivots: dict[int, list] = {}
-    for r in pivot_rows:
-        pivots.setdefault(len(r.parts), []).append(r.parts)
+    sizes = {len(r.parts) for r in pivot_rows}
+    pivots = {n: np.array([r.parts for r in pivot_rows if len(r.parts) == n], float).reshape(-1, n) for n in sizes}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,8 +121,8 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame
                 q_ids, q_rows, ids, rows = (np.frombuffer(pair[c], np.int64) for c in ("q_ids", "q_rows", "ids", "rows"))
                 q, v = (np.frombuffer(pair[c], np.int64).reshape(-1, size) for c in ("q_parts", "parts")) if size else (
                     np.zeros((len(q_ids), 0), np.int64), np.zeros((len(ids), 0), np.int64))
-                p = np.array(pivots.get(size, []), np.int64).reshape(-1, size)
-                found = best_of_block(q, q_rows, v, ids, rows, p, k)
+                q_near, near = (np.frombuffer(pair[c]).reshape(len(of), -1) for c, of in (("q_near", q), ("near", v)))
+                found = best_of_block(q, q_rows, q_near, v, ids, rows, near, k)
                 counts = [len(places) for places, _ in found]
                 places = np.concatenate([places for places, _ in found])
                 yield pa.RecordBatch.from_arrays([
@@ -117,8 +130,10 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame
                     pa.array(rows[places]), pa.array(np.concatenate([s for _, s in found]))],
                     names=["q_row", "query_id", "vec_id", "row", "score"])
 
-    left = pack_vectors(numbered.select("vec_id", "row", "parts"), BLOCK_ROWS)
-    right = pack_vectors(queries.select("vec_id", "row", "parts").repartition(1 + queries.count() // QUERY_ROWS), QUERY_ROWS)
+    # Every block meets many others, so its distances are stored with it.
+    spread = queries.select("vec_id", "row", "parts").repartition(1 + queries.count() // QUERY_ROWS)
+    left = cut_lineage(with_pivot_distances(pack_vectors(numbered, BLOCK_ROWS), pivots), "vector-blocks")
+    right = cut_lineage(with_pivot_distances(pack_vectors(spread, QUERY_ROWS), pivots), "query-blocks")
     pairs = left.crossJoin(right.select(*[F.col(c).alias(f"q_{c}") for c in right.columns]))
     best = pairs.mapInArrow(run, "q_row bigint, query_id bigint, vec_id bigint, row bigint, score bigint")
     order = Window.partitionBy("q_row").orderBy(F.desc("score"), "vec_id", "row")

@@ -7,6 +7,7 @@ padding; inside a bucket, texts fill batches up to a token budget.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillcast.llm.bpe import ByteBpe
+from tillcast.llm.bpe import bpe_of_run
 from tillcast.llm.units import read_vocabulary, text_slices
 from tillcast.sources.sinks import cut_lineage
 from tillcast.sources.tables import table_path
@@ -28,11 +29,11 @@ LANE_ROWS = 20_000
 
 def add_token_counts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Adds ``n_tokens``, the length of the text in tokens of a byte-level BPE vocabulary (0 for null and empty)."""
-    shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
+    shared, this_run = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary)), uuid.uuid4().hex
 
     @F.pandas_udf("bigint")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        bpe = ByteBpe(shared.value)
+        bpe = bpe_of_run(this_run, shared.value)
         for texts in batches:
             runs = [bpe.encode(some)[1] for _, some in text_slices(texts.tolist())]
             yield pd.Series(np.concatenate(runs) if runs else np.zeros(0, np.int64))
