@@ -146,6 +146,15 @@ def test_fingerprints_tell_edits_from_other_texts(spark):
     assert like.a == 1.0 and 0.4 < like.b < 1.0 and like.c == like.d == 0.0
 
 
+def test_next_texts_spread_over_ranges_where_one_id_lies_far_off(spark):
+    ids = [*range(40_000), 10**13]
+    docs = spark.createDataFrame([(i, str(i)) for i in ids], "doc_id bigint, text string").repartition(4)
+    rows = spot_signatures.with_next_text(docs).collect()
+    assert {r.doc_id: r.next_text for r in rows} == {i: str(following) for i, following in zip(ids, [*ids[1:], 0])}
+    ranges = docs.select(spot_signatures.id_ranges(docs)[1].alias("range")).groupBy("range").count().collect()
+    assert max(r["count"] for r in ranges) < 1000
+
+
 def test_top_products_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = [(int(i) // 2 * 2 if i % 7 == 0 else int(i), rng.integers(-50, 50, 6).tolist()) for i in range(300)]

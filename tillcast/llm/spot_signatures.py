@@ -8,6 +8,8 @@ here is column expressions.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ CHAIN = 3
 # Set sizes fall into partitions of this ratio; sets two or more apart are less alike than its inverse.
 LENGTH_RATIO = 4
 BUCKETS = 1 << 17
+SEGMENTS = 128
 MIN_BUCKET_IDS = 256
 
 
@@ -58,20 +61,35 @@ def fingerprint(sets: Column) -> Column:
     return F.array_join(F.transform(sets, lambda s: F.lower(F.lpad(F.hex(F.expr("4294967295").bitwiseAND(s.cast("bigint"))), 8, "0"))), "")
 
 
-def with_next_text(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and ``next_text``, the text of the next higher ``doc_id``; the last row is followed by the first.
+def id_ranges(docs: DataFrame) -> tuple[Column, Column]:
+    """The place of a row in the order of ``doc_id``, and the number of its range, ascending with the place.
 
-    Rows are dealt out by ranges of ids, and the first row of a range also goes
-    to the range before it. There are at most ``BUCKETS`` ranges, so the table
-    of their first ids is small enough for every executor. A null id comes
-    first, rows of equal ids follow one another in the order of their texts.
+    Quantiles of the ids cut the table into ``SEGMENTS`` of about as many rows,
+    each of which has ranges of equal width. So a few ids far from the others
+    leave the rest spread. There are at most ``BUCKETS`` ranges.
     """
-    low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
+    shares = [i / SEGMENTS for i in range(1, SEGMENTS)]
+    low, high, inner = docs.agg(F.min("doc_id"), F.max("doc_id"), F.percentile_approx("doc_id", shares, 20 * SEGMENTS)).first()
     low, high = low or 0, high or 0
-    width = max(MIN_BUCKET_IDS, -(-(high - low + 2) // BUCKETS))
+    starts = sorted({low - 1, *(inner or [])})
+    widths = [max(MIN_BUCKET_IDS, -(-(end - start) // (BUCKETS // SEGMENTS))) for start, end in zip(starts, [*starts[1:], high + 1])]
     place = F.coalesce(F.col("doc_id"), F.lit(low - 1)).cast("decimal(20,0)")
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), place.alias("_place"),
-                       F.floor((place - (low - 1)) / width).cast("bigint").alias("_range"))
+    begins, steps = (F.lit([Decimal(n) for n in numbers]).cast("array<decimal(20,0)>") for numbers in (starts, widths))
+    segment = F.size(F.filter(begins, lambda start: start <= place))
+    within = F.floor((place - F.element_at(begins, segment)) / F.element_at(steps, segment))
+    return place, (segment * BUCKETS + within).cast("bigint")
+
+
+def with_next_text(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``next_text``, the text of the next higher ``doc_id``; the last row is followed by the first.
+
+    ``doc_id`` is a whole number. Rows are dealt out by ranges of ids, and the
+    first row of a range also goes to the range before it. The table of first
+    ids is small enough for every executor. A null id comes first, rows of equal
+    ids follow one another in the order of their texts.
+    """
+    place, number = id_ranges(docs)
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), place.alias("_place"), number.alias("_range"))
     heads = rows.groupBy("_range").agg(F.min("_place").alias("_place"))
     everywhere = Window.orderBy("_range")
     last = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
