@@ -217,6 +217,18 @@ def test_articles_that_few_pages_copy_stay():
     assert page_text.bundle_texts([f"<div>{copied}</div><p>{i}" for i in range(2)]) == [f"{copied} {i}" for i in range(2)]
 
 
+def test_repeated_runs_leave_articles_too(spark, monkeypatch):
+    monkeypatch.setattr(page_text, "BUNDLE_PAGES", 20)
+    notice, copied = words(98, 12), words(99, 80)  # made up for the test
+    bodies = [words(i, 30) for i in range(60)]
+    pages = [(i, f"http://a.b/{i}", f"<article><p>{body}</p><div>{notice}</div></article>") for i, body in enumerate(bodies)]
+    pages += [(60 + i, f"http://c.d/{i}", f"<article><p>{copied}</p><p>{i}</p></article>") for i in range(5)]
+    frame = spark.createDataFrame(pages, "page_id bigint, url string, html string")
+    texts = {r.page_id: r.text for r in page_text.extract_main_text(frame).collect()}
+    assert texts == dict(enumerate([*bodies, *(f"{copied} {i}" for i in range(5))]))
+    assert page_text.bundle_texts([html for _, _, html in pages[:60]]) == bodies
+
+
 def test_boilerplate_is_counted_over_the_whole_host(spark, monkeypatch):
     monkeypatch.setattr(page_text, "BUNDLE_PAGES", 4)
     notice = words(98, 12)

@@ -1,11 +1,12 @@
 """Main text of web pages.
 
-The visible text of a host's pages is joined into one stream of words, and a
-suffix array over it finds the word runs that stand on many of the pages:
-menus, notices and other boilerplate. Blocks that such runs cover go. Unique
-ones stay, and so do articles that a few pages copy from each other. Markup has the last word where it is explicit: an article element
-holds the text even if another page copies it, and menus, forms, adverts and
-comments never belong to it.
+Markup tells which blocks of a page may belong to its text: those of its
+article and main elements or, where it has none, all that no menu, form,
+advert or comment holds. The words of these blocks are joined into one stream
+for the pages of a host, and a suffix array over it finds the word runs that
+stand on many of the pages: notices and other boilerplate. Blocks that such
+runs cover go. Unique ones stay, and so do articles that pages copy from each
+other.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.sources.sinks import cut_lineage
@@ -61,11 +62,13 @@ ENDS = {
 
 SLICE_PAGES = 100
 BUNDLE_PAGES = 400
-BUNDLE_CHARS = 4_000_000
+BUNDLE_WORDS = 700_000
 RUN_WORDS = 6
-# A run is boilerplate on half of a host's pages, but at least FEW_PAGES. MANY_PAGES are enough on any host
-# of up to MANY_PAGES * RARE pages; beyond, one page in RARE.
+# A run is boilerplate on half of a host's pages, but at least FEW_PAGES. Outside article and main elements MANY_PAGES
+# are enough on any host of up to MANY_PAGES * RARE pages; beyond, one page in RARE.
 FEW_PAGES, MANY_PAGES, RARE = 3, 10, 1000
+# Pages are dealt to the bundles of a host by hash, so a run on half of all pages is on far more than this share of each large bundle.
+BUNDLE_SHARE = 8
 
 
 class _Open(NamedTuple):
@@ -183,20 +186,25 @@ def page_blocks(html: str | None) -> list[tuple[str, bool]]:
 
 
 def suffix_array(stream: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start positions of all suffixes in order, and the length that each shares with the one before it."""
+    """Start positions of all suffixes in order, and the length that each shares with the one before it.
+
+    Prefix doubling: a rank is the place of the first suffix with the same
+    start, so only suffixes that still share theirs are sorted again.
+    """
     n = len(stream)
-    ranks = [np.unique(stream, return_inverse=True)[1].astype(np.int64)]
-    order, width = np.argsort(ranks[0], kind="stable"), 1
-    while width < n and ranks[-1].max() < n - 1:
-        ahead = np.full(n, -1, np.int64)
-        ahead[:n - width] = ranks[-1][width:]
-        key = ranks[-1] * (n + 1) + ahead + 1
-        order = np.argsort(key, kind="stable")
-        ordered = key[order]
-        rank = np.empty(n, np.int64)
-        rank[order] = np.concatenate([[0], np.cumsum(ordered[1:] != ordered[:-1])])
+    order, rank, width, ranks = np.arange(n), np.zeros(n, np.int64), 0, []
+    tied, key = np.arange(n), np.asarray(stream)
+    while len(tied):
+        by = np.argsort(key)
+        key, order[tied] = key[by], order[tied][by]
+        new = np.concatenate([[True], key[1:] != key[:-1]])
+        rank = rank.copy()
+        rank[order[tied]] = tied[np.maximum.accumulate(np.where(new, np.arange(len(tied)), 0))]
         ranks.append(rank)
-        width *= 2
+        width = 2 * width or 1
+        tied = tied[~(new & np.append(new[1:], True))]
+        ahead = order[tied] + width
+        key = rank[order[tied]] * (n + 1) + np.where(ahead < n, rank[np.minimum(ahead, n - 1)] + 1, 0)
     shared = np.zeros(n, np.int64)
     for level in range(len(ranks) - 1, -1, -1):
         left, right = order[:-1] + shared[1:], order[1:] + shared[1:]
@@ -207,114 +215,138 @@ def suffix_array(stream: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, shared
 
 
-def run_hashes(words: list[str]) -> np.ndarray:
+def word_codes(words: list[str]) -> np.ndarray:
+    """16 bits of each word's hash, as :func:`text_codes` has them; a run of words has enough of them to tell it from others."""
+    return np.array([(xxhash.xxh64_intdigest(w, 42) & 0xFFFF) - 0x8000 for w in words], np.int16)
+
+
+def text_codes(blocks: str) -> Column:
+    """The :func:`word_codes` of a column of blocks, computed by Spark."""
+    return F.transform(F.split(F.array_join(blocks, " "), " "), lambda w: (F.xxhash64(w).bitwiseAND(F.lit(0xFFFF)) - 0x8000).cast("smallint"))
+
+
+def run_hashes(codes: np.ndarray) -> np.ndarray:
     """Hash of the ``RUN_WORDS`` words from each word on, as far as there are so many."""
-    hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in words], np.uint64)
-    runs = np.zeros(max(len(words) - RUN_WORDS + 1, 0), np.uint64)
+    runs = np.zeros(max(len(codes) - RUN_WORDS + 1, 0), np.uint64)
     for i in range(RUN_WORDS if len(runs) else 0):
-        runs = runs * np.uint64(0x9E3779B97F4A7C15) + hashes[i:i + len(runs)]
+        runs = runs * np.uint64(0x9E3779B97F4A7C15) + codes[i:i + len(runs)].astype(np.uint64)
     return runs.view(np.int64)
 
 
-def run_counts(pages: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all runs of ``RUN_WORDS`` words in ``pages``, given as words, and on how many pages each stands."""
-    numbers: dict[str, int] = {}
-    stream, page_of, hashes, whole = [], [], [], []
-    for i, words in enumerate(pages):
-        stream.extend(numbers.setdefault(w, len(numbers)) for w in words)
-        stream.append(-1 - i)  # a separator of its own: no run crosses pages
-        page_of.append(np.full(len(words) + 1, i))
-        runs = run_hashes(words)
-        hashes.append(np.append(runs, np.zeros(len(words) + 1 - len(runs), np.int64)))
-        whole.append(np.arange(len(words) + 1) < len(runs))
-    if not stream:
+def run_counts(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``RUN_WORDS`` words in ``pages``, given as word codes, and on how many pages each stands."""
+    if not pages:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    order, shared = suffix_array(np.array(stream))
+    lengths = np.array([len(codes) + 1 for codes in pages])
+    ends = np.cumsum(lengths)
+    stream = np.concatenate([part for codes in pages for part in (codes, [0])]).astype(np.int64)
+    hashes = np.append(run_hashes(stream), np.zeros(min(RUN_WORDS - 1, len(stream)), np.int64))
+    stream[ends - 1] = 0x10000 + np.arange(len(pages))  # a separator of its own: no run crosses pages
+    page_of = np.repeat(np.arange(len(pages)), lengths)
+    order, shared = suffix_array(stream)
     group = np.cumsum(shared < RUN_WORDS)  # suffixes that start with the same run
-    inside = np.concatenate(whole)[order]
+    inside = (np.arange(len(stream)) + RUN_WORDS < ends[page_of])[order]
     order, group = order[inside], group[inside]
-    pairs = np.unique(group * len(pages) + np.concatenate(page_of)[order])
     _, first = np.unique(group, return_index=True)
-    return np.concatenate(hashes)[order[first]], np.unique(pairs // len(pages), return_counts=True)[1]
+    pairs = np.unique(group * len(pages) + page_of[order])
+    return hashes[order[first]], np.unique(pairs // len(pages), return_counts=True)[1]
+
 
+def boilerplate_pages(pages: int, marked: bool) -> int:
+    """On how many of a host's ``pages`` a run has to stand to be boilerplate, where markup shows the article or not."""
+    half = max(FEW_PAGES, -(-pages // 2))
+    return half if marked else max(min(MANY_PAGES, half), -(-pages // RARE))
 
-def boilerplate_pages(pages: int) -> int:
-    """On how many of a host's ``pages`` a run has to stand to be boilerplate."""
-    return max(min(MANY_PAGES, max(FEW_PAGES, -(-pages // 2))), -(-pages // RARE))
+
+def main_blocks(blocks: list[tuple[str, bool]]) -> tuple[list[str], bool]:
+    """The blocks of the article and main elements and True, or all blocks and False if the page has no such element."""
+    marked = [text for text, main in blocks if main]
+    return marked or [text for text, _ in blocks], bool(marked)
 
 
-def without_boilerplate(blocks: list[str], boilerplate: np.ndarray) -> str:
-    """The blocks of which runs with hashes in ``boilerplate`` cover no more than half of the words."""
+def without_boilerplate(blocks: list[str], marked: bool, boilerplate: np.ndarray) -> str:
+    """The blocks of which runs with hashes in ``boilerplate`` cover no more than half of the words.
+
+    An article that would lose half of its words or more is one that other pages copy, and stays whole.
+    """
+    if not len(boilerplate):
+        return " ".join(blocks)
     split = [text.split() for text in blocks]
-    words = [w for block in split for w in block]
-    covered = np.zeros(len(words) + 1, np.int64)
-    hit = np.flatnonzero(np.isin(run_hashes(words), boilerplate))
+    codes = word_codes([w for block in split for w in block])
+    covered = np.zeros(len(codes) + 1, np.int64)
+    hit = np.flatnonzero(np.isin(run_hashes(codes), boilerplate))
     covered[hit] += 1
     covered[hit + RUN_WORDS] -= 1
     covered = np.cumsum(covered) > 0
     starts = np.cumsum([0, *map(len, split)])
-    return " ".join(t for t, a, b in zip(blocks, starts, starts[1:]) if 2 * np.count_nonzero(covered[a:b]) <= b - a)
-
-
-def marked_text(blocks: list[tuple[str, bool]]) -> str | None:
-    """Text of the article and main elements; None if the page has none."""
-    marked = [text for text, main in blocks if main]
-    return " ".join(marked) if marked or not blocks else None
+    kept = [2 * np.count_nonzero(covered[a:b]) <= b - a for a, b in zip(starts, starts[1:])]
+    if marked and 2 * sum(len(words) for words, keep in zip(split, kept) if keep) <= len(codes):
+        return " ".join(blocks)
+    return " ".join(text for text, keep in zip(blocks, kept) if keep)
 
 
 def bundle_texts(pages: list[str | None]) -> list[str]:
     """Main text of each page of one host. Pages with the same words throughout count as one page."""
-    blocks = [page_blocks(html) for html in pages]
-    texts = [marked_text(page) for page in blocks]
-    free = {tuple(w for text, _ in page for w in text.split()) for page, text in zip(blocks, texts) if text is None}
-    hashes, counts = run_counts([list(words) for words in free])
-    boilerplate = hashes[counts >= boilerplate_pages(len(free))]
-    return [without_boilerplate([t for t, _ in page], boilerplate) if text is None else text for page, text in zip(blocks, texts)]
+    found = [main_blocks(page_blocks(html)) for html in pages]
+    boilerplate = {}
+    for marked in (False, True):
+        different = {tuple(" ".join(blocks).split()) for blocks, inside in found if blocks and inside == marked}
+        hashes, counts = run_counts([word_codes(words) for words in different])
+        boilerplate[marked] = hashes[counts >= boilerplate_pages(len(different), marked)]
+    return [without_boilerplate(blocks, marked, boilerplate[marked]) for blocks, marked in found]
 
 
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text of pages with an article or main element, the blocks of all others."""
+    """The blocks that may belong to the text of each page, and whether an article or main element holds them."""
     for batch in batches:
         for at in range(0, batch.num_rows, SLICE_PAGES):
             part = batch.slice(at, SLICE_PAGES)
-            blocks = [page_blocks(html) for html in part.column(3).to_pylist()]
-            texts = [marked_text(page) for page in blocks]
-            free = [[t for t, _ in page] if text is None else None for page, text in zip(blocks, texts)]
-            yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(texts, pa.string()), pa.array(free, pa.list_(pa.string()))],
-                                             names=["page_id", "url", "_host", "text", "_blocks"])
+            found = [main_blocks(page_blocks(html)) for html in part.column(3).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array([marked for _, marked in found], pa.bool_()),
+                                              pa.array([blocks for blocks, _ in found], pa.list_(pa.string()))],
+                                             names=["page_id", "url", "_host", "_marked", "_blocks"])
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per bundle of pages of one host: on how many each run stands, and with a null run how many they are."""
+    """Per bundle of pages of one host: on how many each run stands, and with a null run how many they are.
+
+    Runs that cannot be boilerplate are left out: in a bundle that is all of its host by their
+    number there, in the articles of a larger host where few pages of the bundle have them.
+    """
     host, last, bundle, size = None, None, [], 0
+    begun = False  # whether an earlier host or bundle ended in this partition, and the bundle is the first of its host
 
-    def flush() -> pa.RecordBatch:
+    def flush(ended: bool) -> pa.RecordBatch:
         hashes, counts = run_counts(bundle)
+        least = boilerplate_pages(len(bundle), host[1]) if begun and ended else len(bundle) // BUNDLE_SHARE if host[1] else 1
+        hashes, counts = hashes[counts >= least], counts[counts >= least]
         return pa.RecordBatch.from_arrays([
-            pa.array(np.full(len(hashes) + 1, host)), pa.concat_arrays([pa.array([None], pa.int64()), pa.array(hashes, pa.int64())]),
-            pa.array(np.append(len(bundle), counts), pa.int64())], names=["_host", "run", "pages"])
+            pa.array(np.full(len(hashes) + 1, host[0])), pa.array(np.full(len(hashes) + 1, host[1])),
+            pa.concat_arrays([pa.array([None], pa.int64()), pa.array(hashes, pa.int64())]),
+            pa.array(np.append(len(bundle), counts), pa.int64())], names=["_host", "_marked", "run", "pages"])
 
     for batch in batches:
-        for at in range(0, batch.num_rows, SLICE_PAGES):
-            for row in batch.slice(at, SLICE_PAGES).to_pylist():
-                if (row["_host"], row["_words"]) == last:
-                    continue  # pages with the same words count as one
-                if bundle and (row["_host"] != host or len(bundle) >= BUNDLE_PAGES or size >= BUNDLE_CHARS):
-                    yield flush()
-                    bundle, size = [], 0
-                host, last = row["_host"], (row["_host"], row["_words"])
-                bundle.append([w for text in row["_blocks"] for w in text.split()])
-                size += sum(map(len, row["_blocks"]))
+        hosts, marks, words = (batch.column(i).to_pylist() for i in range(3))
+        for i, codes in enumerate(batch.column(3)):
+            here = (hosts[i], marks[i])
+            if (here, words[i]) == last:
+                continue  # pages with the same words count as one
+            if bundle and (here != host or len(bundle) >= BUNDLE_PAGES or size >= BUNDLE_WORDS):
+                yield flush(here != host)
+                begun, bundle, size = here != host, [], 0
+            host, last = here, (here, words[i])
+            bundle.append(codes.values.to_numpy())
+            size += len(bundle[-1])
     if bundle:
-        yield flush()
+        yield flush(False)
 
 
 def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
-        for blocks, runs in zip(batch.column(2), batch.column(3)):
+        for marked, blocks, runs in zip(*batch.columns[2:]):
             boilerplate = runs.values.to_numpy(zero_copy_only=False) if runs.is_valid else np.zeros(0, np.int64)
-            texts.append(without_boilerplate(blocks.as_py(), boilerplate))
+            texts.append(without_boilerplate(blocks.as_py(), marked.as_py(), boilerplate))
         yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
 
@@ -328,20 +360,23 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.xxhash64(F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit("")))
     parsed = cut_lineage(pages.select(F.col("page_id").cast("bigint"), "url", host.alias("_host"), "html").mapInArrow(
-        _parsed, "page_id bigint, url string, _host bigint, text string, _blocks array<string>"), "page-blocks")
-    free = parsed.where("_blocks is not null")
+        _parsed, "page_id bigint, url string, _host bigint, _marked boolean, _blocks array<string>"), "page-blocks")
+    group = ["_host", "_marked"]
     counts = cut_lineage(
-        free.select("_host", F.xxhash64(F.array_join("_blocks", " ")).alias("_words"), "_blocks")
-        .repartitionByRange("_host", "_words").sortWithinPartitions("_host", "_words")
-        .mapInArrow(_counted, "_host bigint, run bigint, pages bigint"), "page-runs")
-    least = F.greatest(F.least(F.lit(MANY_PAGES), F.greatest(F.lit(FEW_PAGES), F.ceil(F.sum("pages") / 2))), F.ceil(F.sum("pages") / RARE))
-    hosts = counts.where("run is null").groupBy("_host").agg(least.alias("least"))
-    boilerplate = (counts.where("run is not null").groupBy("_host", "run").agg(F.sum("pages").alias("pages"))
-                   .where(F.col("pages") >= FEW_PAGES).join(hosts, "_host").where("pages >= least")
-                   .groupBy("_host").agg(F.collect_list("run").alias("_runs")))
-    cleaned = free.join(boilerplate, "_host", "left").select("page_id", "url", "_blocks", "_runs").mapInArrow(
+        parsed.where(F.size("_blocks") > 0)
+        .select(*group, F.xxhash64(F.array_join("_blocks", " ")).alias("_words"), text_codes("_blocks").alias("_codes"))
+        .repartitionByRange(*group, "_words").sortWithinPartitions(*group, "_words")
+        .mapInArrow(_counted, "_host bigint, _marked boolean, run bigint, pages bigint"), "page-runs")
+    half = F.greatest(F.lit(FEW_PAGES), F.ceil(F.sum("pages") / 2))
+    least = F.when(F.col("_marked"), half).otherwise(F.greatest(F.least(F.lit(MANY_PAGES), half), F.ceil(F.sum("pages") / RARE)))
+    hosts = counts.where("run is null").groupBy(*group).agg(least.alias("least"))
+    # Stored, so that Spark knows its size: if it is small, the pages need not be shuffled to meet it.
+    boilerplate = cut_lineage(
+        counts.where("run is not null").groupBy(*group, "run").agg(F.sum("pages").alias("pages"))
+        .where(F.col("pages") >= FEW_PAGES).join(hosts, group).where("pages >= least")
+        .groupBy(*group).agg(F.collect_list("run").alias("_runs")), "page-boilerplate")
+    return parsed.join(boilerplate, group, "left").select("page_id", "url", "_marked", "_blocks", "_runs").mapInArrow(
         _cleaned, "page_id bigint, url string, text string")
-    return parsed.where("_blocks is null").select("page_id", "url", "text").unionByName(cleaned)
 
 
 def page_text_job(spark: SparkSession, folder: str) -> DataFrame:
