@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime
 import json
 
+from pyspark.sql import functions as F
+
 from helpers import daily_frame
 from tillcast.operators import tenants
-from tillcast.sources.sinks import read_tenant_csv, write_tenant_csv
+from tillcast.sources.sinks import read_tenant_csv, spread_by_tenant, write_tenant_csv
 from tillcast.sources.tables import read_tenant_configs
 
 
@@ -47,3 +49,9 @@ def test_tenant_csv_round_trip_and_overwrite_only_written_tenants(spark, tmp_pat
     files = sorted((tmp_path / "daily" / "client_id=a").glob("*.csv"))
     lines = files[0].read_text().splitlines()
     assert lines[0].startswith("date,total_sales") and lines[1].startswith("2024-01-01")
+
+
+def test_tenant_folders_are_written_by_several_tasks(spark):
+    tenants = spark.range(200).selectExpr("cast(id as string) AS client_id")
+    placed = spread_by_tenant(tenants).select("client_id", F.spark_partition_id().alias("task")).collect()
+    assert len({r.task for r in placed}) == 4 and len(placed) == 200
