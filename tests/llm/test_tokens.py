@@ -94,3 +94,10 @@ def test_batches_keep_rows_and_budget(spark):
         assert len(batch) == 1 or batch.bucket_tokens.sum() <= 100
         assert sorted(batch.slot) == list(range(len(batch)))
     assert packing.pack_rows(lengths.limit(0)).count() == 0
+
+
+def test_counts_equal_the_lengths_of_encoded_texts():
+    texts = ["one two  two", "", "a<|endoftext|>b", "line\n one ", "two one"]  # made up for the test
+    encoder = library_encoder(read_vocabulary())
+    assert encoder.count(texts).tolist() == encoder.encode(texts)[1].tolist() == [
+        len(e.ids) for e in library().encode_batch(texts, add_special_tokens=False)]

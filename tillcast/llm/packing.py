@@ -35,7 +35,7 @@ def add_token_counts(docs: DataFrame, vocabulary: str | None = None) -> DataFram
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         bpe = bpe_of_run(this_run, shared.value)
         for texts in batches:
-            runs = [bpe.encode(some)[1] for _, some in text_slices(texts.tolist())]
+            runs = [bpe.encoder.count(some) for _, some in text_slices(texts.tolist())]
             yield pd.Series(np.concatenate(runs) if runs else np.zeros(0, np.int64))
 
     return docs.withColumn("n_tokens", count("text"))

@@ -88,7 +88,7 @@ class UnitEncoder:
 
     def _units(self, text: str) -> list:
         """Keys of the units of a text: str for one after a space, (str,) for one without, int for an added token."""
-        if self._split_special and self._split_special.search(text):
+        if any(token in text for token in self._special):
             parts = self._split_special.split(text)
             keys = [[self._special[p]] if i % 2 else self._plain_units(p) for i, p in enumerate(parts)]
             return list(chain.from_iterable(keys))
@@ -121,8 +121,8 @@ class UnitEncoder:
         self._lengths = np.concatenate([self._lengths, lengths])
         self._ids = np.concatenate([self._ids, ids.astype(np.int32)])
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of ``texts`` in order, and the number of ids of each text."""
+    def _look_up(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of all units of ``texts`` in order, and the number of units of each text."""
         if len(self._index) > self._max_units:
             self._forget()
         units = [self._units(t) for t in texts]
@@ -131,11 +131,24 @@ class UnitEncoder:
         index = np.fromiter(map(self._index.__getitem__, chain.from_iterable(units)), np.int64, int(counts.sum()))
         if len(self._index) > known:
             self._learn(list(islice(self._index, known, None)))
-        lengths = self._lengths[index]
-        ids = take_ranges(self._ids, self._starts[index], lengths)
+        return index, counts
+
+    @staticmethod
+    def _sums(lengths: np.ndarray, counts: np.ndarray) -> np.ndarray:
         before = np.concatenate([[0], np.cumsum(lengths)])
         ends = np.cumsum(counts)
-        return ids, before[ends] - before[ends - counts]
+        return before[ends] - before[ends - counts]
+
+    def count(self, texts: list[str]) -> np.ndarray:
+        """The number of ids of each text, without putting the ids together."""
+        index, counts = self._look_up(texts)
+        return self._sums(self._lengths[index], counts)
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of ``texts`` in order, and the number of ids of each text."""
+        index, counts = self._look_up(texts)
+        lengths = self._lengths[index]
+        return take_ranges(self._ids, self._starts[index], lengths), self._sums(lengths, counts)
 
 
 def library_encoder(vocabulary: str) -> UnitEncoder:
