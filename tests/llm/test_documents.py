@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -135,6 +136,18 @@ def test_severity_finds_held_out_toxic_texts(spark):
     assert toxicity.add_severity(doc_frame(spark, [None, ""]), empty).where("toxicity < 0.5").count() == 2
 
 
+def test_scoring_many_words_takes_no_more_memory():
+    model = toxicity.SeverityModel({"rotten": 2.0, "vermi-": 1.0, "bad": 0.5}, (1.0,))
+    score = model.scorer()
+    assert [score(t) for t in ("Rotten VERMIN", "vermi bad", "badly verm", "")] == [3.0, 0.5, 0.0, 0.0]
+    texts = [words(i, 1000) for i in range(20)]
+    tracemalloc.start()
+    assert not any(map(score, texts))
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 100_000
+
+
 def test_fingerprints_tell_edits_from_other_texts(spark):
     ids = [5, 900, 17, 100_000]
     rows = spot_signatures.with_next_text(doc_frame(spark, ["five", None, "seventeen", "last"], ids=ids))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import weakref
 import zlib
 
 import numpy as np
@@ -14,7 +15,7 @@ from llm_docs import doc_frame
 from tillcast.llm import packing, token_files
 from tillcast.llm.bpe import ByteBpe, encode_and_decode
 from tillcast.llm.storage import shared_uri
-from tillcast.llm.units import library_encoder, read_vocabulary
+from tillcast.llm.units import UnitEncoder, held_for_run, library_encoder, read_vocabulary
 
 
 def library():
@@ -101,3 +102,27 @@ def test_counts_equal_the_lengths_of_encoded_texts():
     encoder = library_encoder(read_vocabulary())
     assert encoder.count(texts).tolist() == encoder.encode(texts)[1].tolist() == [
         len(e.ids) for e in library().encode_batch(texts, add_special_tokens=False)]
+
+
+def test_an_encoder_keeps_only_units_that_it_has_met_again():
+    learnt = []
+
+    def encode_strings(strings):
+        learnt.extend(strings)
+        return np.array([len(s) for s in strings if s]), np.array([s != "" for s in strings], np.int64)
+
+    encoder = UnitEncoder(encode_strings, {"<end>": 7}, max_units=50)
+    for i in range(40):
+        ids, lengths = encoder.encode([f"a often<end>is seen only{i} " + " ".join(f"w{i}-{j}" for j in range(9)), "often"])
+        assert ids.tolist()[:5] == [1, 6, 7, 2, 5] and ids[-1] == 5 and lengths.tolist() == [15, 1]
+    assert len(encoder._index) < 80
+    assert learnt.count(" often") == learnt.count(" seen") == 1
+
+
+def test_a_worker_holds_the_object_of_one_run_only():
+    first = held_for_run("first", lambda: ByteBpe(read_vocabulary()))
+    assert held_for_run("first", lambda: None) is first
+    gone = weakref.ref(first)
+    del first
+    assert held_for_run("second", lambda: "other") == "other"
+    assert gone() is None

@@ -12,14 +12,13 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.llm.units import UnitEncoder, read_vocabulary, special_tokens, take_ranges, text_slices
+from tillcast.llm.units import UnitEncoder, held_for_run, read_vocabulary, special_tokens, take_ranges, text_slices
 from tillcast.sources.tables import table_path
 
 _NONE = np.iinfo(np.int32).max
@@ -149,12 +148,6 @@ class ByteBpe:
         return [data[a:b].decode("utf-8", "replace") for a, b in zip(before[ends - lengths], before[ends])]
 
 
-@lru_cache(maxsize=1)
-def bpe_of_run(run: str, vocabulary: str) -> ByteBpe:
-    """The vocabulary's encoder, shared by the tasks that a worker does for one ``run`` of a job, as are the words it knows."""
-    return ByteBpe(vocabulary)
-
-
 def encode_and_decode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Token ids of every text (null counts as empty) and the text decoded from them.
 
@@ -166,7 +159,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: str | None = None) -> DataFra
     shared, this_run = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary)), uuid.uuid4().hex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = bpe_of_run(this_run, shared.value)
+        bpe = held_for_run(this_run, lambda: ByteBpe(shared.value))
         for batch in batches:
             doc_ids = batch.column(0)
             for start, texts in text_slices(batch.column(1).to_pylist()):

@@ -15,8 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillcast.llm.bpe import bpe_of_run
-from tillcast.llm.units import read_vocabulary, text_slices
+from tillcast.llm.bpe import ByteBpe
+from tillcast.llm.units import held_for_run, read_vocabulary, text_slices
 from tillcast.sources.sinks import cut_lineage
 from tillcast.sources.tables import table_path
 
@@ -33,7 +33,7 @@ def add_token_counts(docs: DataFrame, vocabulary: str | None = None) -> DataFram
 
     @F.pandas_udf("bigint")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        bpe = bpe_of_run(this_run, shared.value)
+        bpe = held_for_run(this_run, lambda: ByteBpe(shared.value))
         for texts in batches:
             runs = [bpe.encoder.count(some) for _, some in text_slices(texts.tolist())]
             yield pd.Series(np.concatenate(runs) if runs else np.zeros(0, np.int64))

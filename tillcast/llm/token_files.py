@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm.storage import shared_uri
-from tillcast.llm.units import encoder_of_run, read_vocabulary, text_slices
+from tillcast.llm.units import held_for_run, library_encoder, read_vocabulary, text_slices
 from tillcast.sources.sinks import cut_lineage
 from tillcast.sources.tables import table_path
 
@@ -111,7 +111,8 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str | None = Non
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         content = json.loads(shared.value)
         ids_fit = max(max(content["model"]["vocab"].values()), end_id) < 1 << 16
-        encoder, position, writer, stream = encoder_of_run(this_run, shared.value), 0, None, None
+        encoder = held_for_run(this_run, lambda: library_encoder(shared.value))
+        position, writer, stream = 0, None, None
         system, path = fs.FileSystem.from_uri(folder)
         name = f"sequences-{uuid.uuid4().hex}.arrow"
         for batch in batches:

@@ -9,6 +9,7 @@ severity. The features are those whose presence moves the mean grade most.
 from __future__ import annotations
 
 import re
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm.units import text_slices
+from tillcast.llm.units import held_for_run, text_slices
 from tillcast.sources.tables import table_path
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -56,18 +57,15 @@ class SeverityModel:
 
     def scorer(self):
         """A function from a text to its weighted sum of features, for many texts in one worker."""
-        known: dict[str, tuple[str, ...]] = {}
+        # Few words begin like a feature; the others need no closer look, and none has to be remembered.
+        letters = min(_BEGINNINGS)
+        beginnings = {f[:letters] for f in self.weights}
 
         def score(text: str) -> float:
             found: set[str] = set()
             for word in set(_WORD.findall(text.lower())):
-                features = known.get(word)
-                if features is None:
-                    if len(known) > 1_000_000:
-                        known.clear()
-                    features = known[word] = tuple(f for f in word_features(word) if f in self.weights)
-                if features:
-                    found.update(features)
+                if word[:letters] in beginnings:
+                    found.update(f for f in word_features(word) if f in self.weights)
             return sum(self.weights[f] for f in sorted(found))
 
         return score
@@ -167,10 +165,11 @@ def fit_severity(docs: DataFrame, grades: DataFrame, sample: int = SAMPLE, featu
 
 def _reach(model: SeverityModel):
     """Column function from a text to (severity, toxicity)."""
+    this_run = uuid.uuid4().hex
 
     @F.pandas_udf("severity double, toxicity double")
     def reach(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        score = model.scorer()
+        score = held_for_run(this_run, model.scorer)
         for texts in batches:
             reached = model.reach(np.array([score(t or "") for t in texts], float))
             yield pd.DataFrame({"severity": reached.sum(axis=1), "toxicity": reached[:, 0]})

@@ -8,13 +8,14 @@ assembles the ids of whole texts by array indexing.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from itertools import chain, islice
 from pathlib import Path
+from typing import Any, TypeVar
 
 import numpy as np
 
@@ -24,6 +25,9 @@ _UNSAFE_SPACE = re.compile(r" (?:\s|\Z)")
 # memory of a worker whatever the number and length of the texts in a batch.
 SLICE_CHARS = 2_000_000
 
+Held = TypeVar("Held")
+_HELD: dict[str, Any] = {}
+
 
 def tokenizer_file(path: str | None = None, name: str = "byte_bpe_50k.json") -> str:
     """``path``, or the vocabulary file ``name`` in the folder that TOKENIZER_DIR names."""
@@ -68,23 +72,33 @@ class UnitEncoder:
 
     ``encode_strings`` returns the ids of all strings in one array and the
     number of ids of each. ``special`` maps the added tokens, which texts may
-    contain literally, to their ids. A worker forgets all units and starts
-    afresh once it holds ``max_units``, about 200 MB.
+    contain literally, to their ids. Most units occur once only, so a worker
+    that holds more than ``max_units``, about 120 MB, keeps those it has met
+    again.
     """
 
     def __init__(self, encode_strings: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
-                 special: dict[str, int], max_units: int = 1_000_000):
+                 special: dict[str, int], max_units: int = 500_000):
         self._encode_strings = encode_strings
         self._special = special
         self._split_special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
         self._max_units = max_units
-        self._forget()
-
-    def _forget(self) -> None:
         self._index = _Numbers()
         self._ids = np.zeros(0, np.int32)
         self._starts = np.zeros(0, np.int64)
         self._lengths = np.zeros(0, np.int64)
+        self._met = np.zeros(0, np.int64)
+
+    def _forget(self) -> None:
+        """Keeps the units met most often, half of ``max_units`` at most, and none that was met only once."""
+        kept = np.argsort(-self._met, kind="stable")[:self._max_units // 2]
+        kept = kept[self._met[kept] > 1]
+        keys = list(self._index)
+        self._index = _Numbers((keys[i], number) for number, i in enumerate(kept.tolist()))
+        self._ids = take_ranges(self._ids, self._starts[kept], self._lengths[kept])
+        self._lengths = self._lengths[kept]
+        self._starts = np.cumsum(self._lengths) - self._lengths
+        self._met = np.ones(len(kept), np.int64)
 
     def _units(self, text: str) -> list:
         """Keys of the units of a text: str for one after a space, (str,) for one without, int for an added token."""
@@ -131,6 +145,7 @@ class UnitEncoder:
         index = np.fromiter(map(self._index.__getitem__, chain.from_iterable(units)), np.int64, int(counts.sum()))
         if len(self._index) > known:
             self._learn(list(islice(self._index, known, None)))
+        self._met = np.bincount(index, minlength=len(self._index)) + np.pad(self._met, (0, len(self._index) - known))
         return index, counts
 
     @staticmethod
@@ -188,13 +203,17 @@ def library_encoder(vocabulary: str) -> UnitEncoder:
     return UnitEncoder(encode_strings, special_tokens(json.loads(vocabulary)))
 
 
-@lru_cache(maxsize=1)
-def encoder_of_run(run: str, vocabulary: str) -> UnitEncoder:
-    """The library's encoder, shared by the tasks that a worker does for one ``run`` of a job.
+def held_for_run(run: str, make: Callable[[], Held]) -> Held:
+    """What ``make`` returns, shared by the tasks that a worker does for one ``run`` of a job.
 
-    Later tasks find the units of earlier ones known. Another run starts afresh.
+    Later tasks of the run find what earlier ones have learnt. A worker outlives
+    a job and holds one such object at a time, so the next run lets go of the last.
     """
-    return library_encoder(vocabulary)
+    if run not in _HELD:
+        _HELD.clear()
+        gc.collect()  # encoders refer to themselves, so they would stay for a long while
+        _HELD[run] = make()
+    return _HELD[run]
 
 
 def special_tokens(vocabulary: dict) -> dict[str, int]:
