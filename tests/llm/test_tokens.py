@@ -11,7 +11,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
-from llm_docs import doc_frame
+from llm_docs import doc_frame, words
 from tillcast.llm import packing, token_files
 from tillcast.llm.bpe import ByteBpe, encode_and_decode
 from tillcast.llm.storage import shared_uri
@@ -104,6 +104,27 @@ def test_counts_equal_the_lengths_of_encoded_texts():
         len(e.ids) for e in library().encode_batch(texts, add_special_tokens=False)]
 
 
+def test_new_words_go_to_the_library_together(monkeypatch):
+    lone = library()
+    sent = []
+
+    class Recorded:
+        """The library's tokenizer, noting how many texts it gets."""
+
+        from_str = classmethod(lambda cls, vocabulary: cls())
+        encode = staticmethod(lone.encode)
+
+        def encode_batch_fast(self, texts, **options):
+            sent.extend(texts)
+            return lone.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr("tokenizers.Tokenizer", Recorded)
+    text = words(1, 4000).replace(" ", "\n", 1) + "\n" + "\n".join(f"{a}. {b}" for a, b in zip(*[iter(words(2, 2000).split())] * 2))
+    ids, lengths = library_encoder(read_vocabulary()).encode([text])
+    assert split(ids, lengths) == [lone.encode(text, add_special_tokens=False).ids]
+    assert len(sent) < 200 and max(map(len, sent)) < 2000
+
+
 def test_an_encoder_keeps_only_units_that_it_has_met_again():
     learnt = []
 

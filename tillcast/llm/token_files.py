@@ -71,6 +71,7 @@ class SequenceFile:
         local = isinstance(system, fs.LocalFileSystem)
         self._reader = ipc.open_file(pa.memory_map(path) if local else system.open_input_file(path))
         self.length = self._reader.schema.field("ids").type.list_size
+        self._last = -1, np.zeros(0, np.uint16)
 
     def sequence(self, number: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and mask of one sequence."""
@@ -83,7 +84,9 @@ class SequenceFile:
         step, parts = self.length * BATCH_SEQUENCES, []
         while count > 0:
             batch, at = divmod(start, step)
-            part = self._reader.get_batch(batch).column(0).flatten().to_numpy()[at:at + count]
+            if self._last[0] != batch:
+                self._last = batch, self._reader.get_batch(batch).column(0).flatten().to_numpy()
+            part = self._last[1][at:at + count]
             if not len(part):
                 raise ValueError("the file ends before the requested ids")
             parts.append(part)

@@ -24,6 +24,8 @@ _UNSAFE_SPACE = re.compile(r" (?:\s|\Z)")
 # Texts are handled in slices of about this many characters, which bounds the
 # memory of a worker whatever the number and length of the texts in a batch.
 SLICE_CHARS = 2_000_000
+# Strings that go to the tokenizers library as one text: it takes longer for each word of a long text.
+TOGETHER = 50
 
 Held = TypeVar("Held")
 _HELD: dict[str, Any] = {}
@@ -166,6 +168,14 @@ class UnitEncoder:
         return take_ranges(self._ids, self._starts[index], lengths), self._sums(lengths, counts)
 
 
+def _library_ids(tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of ``texts`` in order, and the number of ids of each text."""
+    found = []
+    for at in range(0, len(texts), 1000):
+        found += [np.array(e.ids, np.int32) for e in tokenizer.encode_batch_fast(texts[at:at + 1000], add_special_tokens=False)]
+    return np.concatenate([np.zeros(0, np.int32), *found]), np.fromiter(map(len, found), np.int64, len(found))
+
+
 def library_encoder(vocabulary: str) -> UnitEncoder:
     """Encoder backed by the ``tokenizers`` library."""
     from tokenizers import Tokenizer
@@ -175,32 +185,31 @@ def library_encoder(vocabulary: str) -> UnitEncoder:
 
     line_end = tokenizer.encode("\n", add_special_tokens=False).ids
 
+    def lines_in(string: str) -> int:
+        """The number of lines of a string without other white space than single line ends and a first space, else 0."""
+        lines = string.split()
+        return len(lines) if "\n".join(lines) == (string[1:] if string[:1] == " " else string) else 0
+
     def encode_strings(strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        # Strings without inner white space go to the library many at a time, one to a line: a line end is a
-        # token of its own there, so it parts their ids.
-        plain = np.array([(s[1:] if s[:1] == " " else s).split() == [s[s[:1] == " ":]] for s in strings], bool)
+        # Such strings go to the library many at a time, parted by line ends: a line end is a token of its own there,
+        # so it parts their ids.
+        lines = np.fromiter(map(lines_in, strings), np.int64, len(strings))
         if len(line_end) != 1:
-            plain[:] = False
-        together = np.flatnonzero(plain)
+            lines[:] = 0
+        together, alone = np.flatnonzero(lines), np.flatnonzero(lines == 0)
+        some = [strings[i] for i in together]
+        texts = ["\n".join(some[at:at + TOGETHER]) + "\n" for at in range(0, len(some), TOGETHER)]
         lengths = np.zeros(len(strings), np.int64)
-        parts = []
-        for at in range(0, len(together), 10_000):
-            some = together[at:at + 10_000]
-            lines = "\n".join([strings[i] for i in some]) + "\n"
-            ids = np.array(tokenizer.encode_batch_fast([lines], add_special_tokens=False)[0].ids, np.int64)
-            ends = np.flatnonzero(ids == line_end[0])
-            lengths[some] = np.diff(ends, prepend=-1) - 1
-            parts.append(np.delete(ids, ends))
-        alone = np.flatnonzero(~plain)
-        rest = [e.ids for e in tokenizer.encode_batch_fast([strings[i] for i in alone], add_special_tokens=False)]
-        lengths[alone] = [len(ids) for ids in rest]
-        parts.append(np.fromiter(chain.from_iterable(rest), np.int64))
+        ids = _library_ids(tokenizer, texts)[0]
+        ends = np.flatnonzero(ids == line_end)[np.cumsum(lines[together]) - 1]
+        lengths[together] = np.diff(ends, prepend=-1) - 1
+        rest, lengths[alone] = _library_ids(tokenizer, [strings[i] for i in alone])
         at = np.concatenate([together, alone])
         starts = np.empty(len(strings), np.int64)
         starts[at] = np.cumsum(lengths[at]) - lengths[at]
-        return take_ranges(np.concatenate(parts), starts, lengths), lengths
+        return take_ranges(np.concatenate([np.delete(ids, ends), rest]), starts, lengths), lengths
 
-    return UnitEncoder(encode_strings, special_tokens(json.loads(vocabulary)))
+    return UnitEncoder(encode_strings, special_tokens(json.loads(vocabulary)), max_units=1_000_000)
 
 
 def held_for_run(run: str, make: Callable[[], Held]) -> Held:
