@@ -73,6 +73,18 @@ def test_variants_of_one_text_are_grouped_as_by_brute_force(spark, size, percent
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_groups(texts, size, percent)
 
 
+def test_sketches_rule_out_unlike_sets_only(spark):
+    rng, rows = np.random.default_rng(3), []
+    base = rng.integers(-2**62, 2**62, 300)
+    for edits in (0, 0, 5, 14, 15, 17, 60, 300):
+        found = np.unique(np.concatenate([base[edits:], rng.integers(-2**62, 2**62, edits)]))
+        rows.append((len(rows), len(found), near_duplicates.parity_sketch(found).tolist()))
+    classes = spark.createDataFrame(rows, "class bigint, n bigint, parity array<bigint>")
+    pairs = spark.createDataFrame([(0, i) for i in range(1, len(rows))], "a bigint, b bigint")
+    kept = {r.b for r in near_duplicates._maybe_alike(pairs, classes, 90).collect()}
+    assert {1, 2, 3, 4} <= kept and not kept & {6, 7}
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = doc_frame(spark, [words(1, 80), words(2, 80), words(1, 80) + " more", None])
     kept = near_duplicates.keep_one_of_each_group(spark, docs, "")

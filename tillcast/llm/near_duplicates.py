@@ -13,6 +13,9 @@ sets of different groups still need a comparison. Many variants of one text
 share nearly all their shingles and still are not alike. They are told apart by
 what sets them off from their hub: two sets that are alike also share part of
 their differences to any third set, and few variants share those.
+
+A small sketch of each set shows of most unlike pairs how unlike they are at
+least. Only the texts of the other pairs are fetched and compared.
 """
 
 from __future__ import annotations
@@ -43,10 +46,14 @@ COMPARE_COST = 100.0
 RARE_COUNT = 1.1
 # From this many variants of one text on, describing each by its differences is cheaper than comparing them in pairs.
 MANY_VARIANTS = 16
+# Sets less alike than this to their reference have few of its shingles, so their differences to it would say little.
+VARIANT_PERCENT = 50
 # The filter of wanted rows has this many words of 64 bits, 2 MB whatever the size of the corpus.
 FILTER_WORDS = 1 << 18
 # Sets that a task keeps at hand, since the same text is compared with many others in a row.
 REMEMBERED = 64
+# Places of a set's parity sketch, in 64-bit words: 128 bytes, where a text has thousands.
+PARITY_BITS = 1024
 _ROW = "_near_row"
 
 
@@ -67,6 +74,16 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     return np.unique(runs.view(np.int64))
 
 
+def parity_sketch(found: np.ndarray) -> np.ndarray:
+    """For each of ``PARITY_BITS`` places whether an odd number of the shingles fall on it.
+
+    Shingles that two sets share cancel out, so their sketches differ in no more
+    places than the sets differ in shingles.
+    """
+    odd = np.bincount(found & (PARITY_BITS - 1), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def choose_prefix(counts: np.ndarray, size: int, percent: int) -> tuple[int, int]:
     """(prefix length, shared shingles it demands) with the least expected work.
 
@@ -117,7 +134,7 @@ def _signatures(keyed: DataFrame, words: int, percent: int, common: Broadcast) -
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, texts in text_slices(batch.column(2).to_pylist()):
-                sizes, classes, prefixes, demands, typical = [], [], [], [], []
+                sizes, classes, prefixes, demands, typical, parities = [], [], [], [], [], []
                 for text in texts:
                     found = shingle_set(text, words)
                     prefix, demand, weight = found, 0, 0.0
@@ -131,16 +148,18 @@ def _signatures(keyed: DataFrame, words: int, percent: int, common: Broadcast) -
                     prefixes.append(prefix)
                     demands.append(demand)
                     typical.append(weight)
+                    parities.append(parity_sketch(found))
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(start, len(texts)), batch.column(1).slice(start, len(texts)),
                     pa.array(sizes, pa.int64()), pa.array(np.array(classes, np.uint64).view(np.int64)),
                     pa.array(prefixes, pa.list_(pa.int64())), pa.array(demands, pa.int32()),
-                    pa.array(typical, pa.float32())],
-                    names=["doc_id", _ROW, "n_shingles", "class", "prefix", "demand", "typical"])
+                    pa.array(typical, pa.float32()), pa.array(parities, pa.list_(pa.int64()))],
+                    names=["doc_id", _ROW, "n_shingles", "class", "prefix", "demand", "typical", "parity"])
 
     kind = keyed.schema["doc_id"].dataType.simpleString()
     return keyed.select("doc_id", _ROW, "text").mapInArrow(
-        run, f"doc_id {kind}, {_ROW} bigint, n_shingles bigint, class bigint, prefix array<bigint>, demand int, typical float")
+        run, f"doc_id {kind}, {_ROW} bigint, n_shingles bigint, class bigint, prefix array<bigint>, demand int, typical float,"
+             " parity array<bigint>")
 
 
 def _maybe_in(keys: DataFrame) -> Callable[[Column], Column]:
@@ -174,9 +193,12 @@ def _texts(keyed: DataFrame, pairs: DataFrame, classes: DataFrame, known: DataFr
 
 def _with_texts(pairs: DataFrame, texts: DataFrame, one: str, two: str) -> DataFrame:
     """``pairs`` with the texts ``x`` and ``y`` of the classes in columns ``one`` and ``two``."""
-    once = texts.dropDuplicates(["class"])
-    return (pairs.join(once.select(F.col("class").alias(one), F.col("text").alias("x")), one)
-            .join(once.select(F.col("class").alias(two), F.col("text").alias("y")), two))
+    joined = pairs
+    for side, name in ((one, "x"), (two, "y")):
+        # Texts that no pair names are left out before the others are shuffled.
+        named = texts.join(pairs.select(F.col(side).alias("class")).distinct(), "class", "left_semi").dropDuplicates(["class"])
+        joined = joined.join(named.select(F.col("class").alias(side), F.col("text").alias(name)), side)
+    return joined
 
 
 def _alike(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -203,16 +225,32 @@ def _candidates(matches: DataFrame, percent: int) -> DataFrame:
             .where("shared >= demand").select("a", "b"))
 
 
-def _references(open_shingles: DataFrame) -> DataFrame:
+def _maybe_alike(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` (``a``, ``b``) without those whose sketches show that they are less than ``percent`` alike.
+
+    The texts of the others need not be fetched.
+    """
+    for side in "ab":
+        pairs = pairs.join(classes.select(
+            F.col("class").alias(side), F.col("n").alias(f"n_{side}"), F.col("parity").alias(f"parity_{side}")), side)
+    apart = "aggregate(zip_with(parity_a, parity_b, (x, y) -> bit_count(x ^ y)), 0, (sum, x) -> sum + x)"
+    return pairs.where(f"{apart} * {100 + percent} <= {100 - percent} * (n_a + n_b)").select("a", "b")
+
+
+def _references(open_shingles: DataFrame, classes: DataFrame) -> DataFrame:
     """(``class``, ``ref``): for each set the most typical of the hubs under its shingles.
 
-    A set whose reference has fewer than ``MANY_VARIANTS`` stands for itself.
+    A set that is no variant of it stands for itself, and so does one whose
+    reference has fewer than ``MANY_VARIANTS``.
     """
     hubs = open_shingles.groupBy("shingle").agg(F.max(F.struct("typical", "class")).alias("hub"))
     refs = cut_lineage(open_shingles.join(hubs, "shingle").groupBy("class").agg(F.max("hub").alias("hub")).select(
         "class", F.col("hub.class").alias("ref")), "hubs-of-classes")
-    many = refs.groupBy("ref").agg(F.count("*").alias("variants")).where(f"variants >= {MANY_VARIANTS}")
-    return refs.join(many, "ref", "left").select("class", F.expr("if(variants is null, class, ref)").alias("ref"))
+    variants = cut_lineage(_maybe_alike(refs.select(F.col("class").alias("a"), F.col("ref").alias("b")), classes, VARIANT_PERCENT)
+                           .select(F.col("a").alias("class"), F.col("b").alias("ref")), "variants")
+    many = variants.groupBy("ref").agg(F.count("*").alias("variants")).where(f"variants >= {MANY_VARIANTS}").select("ref")
+    return refs.select("class").join(variants.join(many, "ref"), "class", "left").select(
+        "class", F.coalesce("ref", "class").alias("ref"))
 
 
 def _across_references(open_shingles: DataFrame, percent: int) -> DataFrame:
@@ -294,19 +332,19 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     filled = rows.where("n_shingles > 0")
     classes = cut_lineage(filled.groupBy("class").agg(
         F.min(_ROW).alias(_ROW), F.min("n_shingles").alias("n"), F.min("demand").alias("demand"),
-        F.min("typical").alias("typical")), "shingle-classes")
+        F.min("typical").alias("typical"), F.min("parity").alias("parity")), "shingle-classes")
     entries = filled.select("class", "prefix").dropDuplicates(["class"]).select("class", F.explode("prefix").alias("shingle"))
     # A window needs one shuffle of the entries, where counting and joining the counts would need two.
     holders = Window.partitionBy("shingle")
     several = F.min("class").over(holders) != F.max("class").over(holders)
     shared = cut_lineage(entries.withColumn("several", several).where("several").drop("several"), "shared-shingles").join(
-        classes.drop(_ROW), "class")
+        classes.drop(_ROW, "parity"), "class")
 
     hubs = shared.groupBy("shingle").agg(F.max(F.struct("typical", "class", "n", "demand")).alias("hub"))
     with_hub = shared.join(hubs, "shingle").where("class != hub.class").select(
         F.col("hub.class").alias("a"), F.col("class").alias("b"), F.col("hub.n").alias("n_a"), F.col("n").alias("n_b"),
         F.least("demand", "hub.demand").alias("demand"))
-    pairs = cut_lineage(_candidates(with_hub, percent), "hub-pairs")
+    pairs = cut_lineage(_maybe_alike(_candidates(with_hub, percent), classes, percent), "hub-pairs")
     texts = _texts(keyed, pairs, classes)
     links = cut_lineage(_alike(pairs, texts, words, percent), "hub-links")
     groups = connected_components(links)
@@ -315,8 +353,8 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     grouped = shared.join(groups, "class", "left").withColumn("grp", F.coalesce("component", "class")).drop("component")
     mixed = grouped.groupBy("shingle").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low != high")
     apart = cut_lineage(grouped.join(mixed.select("shingle"), "shingle"), "open-shingles")
-    refs = cut_lineage(_references(apart), "references")
-    across = cut_lineage(_across_references(apart.join(refs, "class"), percent), "pairs-across-references")
+    refs = cut_lineage(_references(apart, classes), "references")
+    across = cut_lineage(_maybe_alike(_across_references(apart.join(refs, "class"), percent), classes, percent), "pairs-across-references")
 
     # A set and its reference were compared above, as a set and the hub of one of its shingles.
     members = refs.where("class != ref").join(groups, "class", "left").select(
@@ -326,7 +364,9 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     compared = members.select(F.col("class").alias("a"), F.col("ref").alias("b")).union(across)
     texts = _texts(keyed, compared, classes, texts)
     within = _within_references(cut_lineage(_differences(members, texts, words, percent, common), "differences"), percent)
-    more = cut_lineage(_alike(across.union(within).distinct(), texts, words, percent), "other-links")
+    within = _maybe_alike(within.distinct(), classes, percent)
+    others = cut_lineage(across.union(within).distinct(), "other-pairs")
+    more = cut_lineage(_alike(others, texts, words, percent), "other-links")
     groups = connected_components(cut_lineage(links.union(more), "links"))
 
     return rows.select("doc_id", _ROW, "n_shingles", "class").join(
