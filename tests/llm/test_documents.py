@@ -73,6 +73,32 @@ def test_variants_of_one_text_are_grouped_as_by_brute_force(spark, size, percent
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_groups(texts, size, percent)
 
 
+@pytest.mark.parametrize("percent", [50, 75, 80, 90, 97])
+def test_alike_sets_have_a_part_in_common(percent):
+    """Pairs that differ in as many shingles as the threshold allows, of equal and of unequal sizes."""
+    rng = np.random.default_rng(percent)
+    for size in [*range(2, 70), 127, 128, 129, 500, 1100] * 4:
+        either = (100 - percent) * size // 100
+        lacking = int(rng.integers(0, either + 1))
+        whole = np.unique(rng.integers(-2**63, 2**63 - 1, size))
+        one, two = np.sort(rng.permutation(whole)[lacking:]), whole
+        if either > lacking:
+            two = np.sort(np.setdiff1d(whole, rng.permutation(one)[:either - lacking]))
+        assert 100 * len(np.intersect1d(one, two)) >= percent * len(np.union1d(one, two))
+        if 0 < len(np.setxor1d(one, two)):
+            assert len(np.intersect1d(near_duplicates.part_keys(one, percent), near_duplicates.part_keys(two, percent)))
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_texts_that_share_common_shingles_only_are_not_paired(percent):
+    """A third of each set is drawn from shingles that very many sets hold, as in texts of few frequent words."""
+    rng = np.random.default_rng(percent)
+    frequent = rng.integers(-2**63, 2**63 - 1, 300)
+    keys = [near_duplicates.part_keys(np.unique(np.concatenate([
+        rng.permutation(frequent)[:100], rng.integers(-2**63, 2**63 - 1, 200)])), percent) for _ in range(400)]
+    assert np.unique(np.concatenate(keys), return_counts=True)[1].max() < 20
+
+
 def test_sketches_rule_out_unlike_sets_only(spark):
     rng, rows = np.random.default_rng(3), []
     base = rng.integers(-2**62, 2**62, 300)

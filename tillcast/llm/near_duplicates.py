@@ -1,15 +1,14 @@
 """Groups of near-duplicate texts by an exact join on the Jaccard likeness of their word shingles.
 
-Texts with equal shingle sets form one class and are compared once. Two sets
-that are alike enough share shingles among their rarest ones: at least one in
-prefixes of the usual length, at least ``m`` when the prefixes are ``m - 1``
-longer. Each set takes the length that promises the least work, judged by how
-common its shingles are, and two sets are compared only when they share as
-many prefix shingles as the shorter choice demands.
-
-Large groups are joined without comparing all pairs. The sets under a shingle
-are first compared with the most typical of them, their hub; after that only
-sets of different groups still need a comparison. Many variants of one text
+Texts with equal shingle sets form one class and are compared once. A set is cut
+into somewhat more parts than two alike sets can differ in shingles, so alike
+sets have whole parts in common. Each set is listed under its largest parts.
+Unlike texts share common shingles, and more of them the larger the corpus, but
+hardly ever a whole part.
+
+Large groups are joined without comparing all pairs. The sets with a part in
+common are first compared with the most typical of them, their hub; after that
+only sets of different groups still need a comparison. Many variants of one text
 share nearly all their shingles and still are not alike. They are told apart by
 what sets them off from their hub: two sets that are alike also share part of
 their differences to any third set, and few variants share those.
@@ -36,14 +35,11 @@ from tillcast.llm.units import text_slices
 from tillcast.sources.sinks import cut_lineage, stages_removed
 from tillcast.sources.tables import table_path
 
-# The most common shingles, whose counts order the prefixes: a list of fixed size, so that every worker can hold it.
-# Shingles outside it count as rare. It steers the amount of work only, never the result.
+# Below this percentage alike sets may differ in so many shingles that parts would be empty; single shingles are used there.
+PARTS_FROM = 70
+# The most common shingles of the variants, whose counts order their differences: a list of fixed size, so that every
+# worker can hold it. Shingles outside it count as rare. It steers the amount of work only, never the result.
 COMMON = 200_000
-MAX_SHARED = 8
-# Comparing two sets, which means fetching them, costs about as much as listing this many shingle entries.
-COMPARE_COST = 100.0
-# Sets expected to hold a shingle that is not among the common ones: some of those repeat in a few texts.
-RARE_COUNT = 1.1
 # From this many variants of one text on, describing each by its differences is cheaper than comparing them in pairs.
 MANY_VARIANTS = 16
 # Sets less alike than this to their reference have few of its shingles, so their differences to it would say little.
@@ -84,17 +80,35 @@ def parity_sketch(found: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
-def choose_prefix(counts: np.ndarray, size: int, percent: int) -> tuple[int, int]:
-    """(prefix length, shared shingles it demands) with the least expected work.
+def part_keys(found: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of which two different sets have one in common if they are at least ``percent`` alike.
 
-    ``counts`` says how many sets hold each shingle, rarest first. A set that
-    shares ``m`` prefix shingles is listed ``m`` times, so the entries listed
-    divided by ``m`` bound the comparisons.
+    Sets are cut by ranges of their hashes. The number of parts belongs to a range
+    of sizes, up to a power of two, that the smaller set of a pair falls into, so
+    a set may be cut in two ways. If two sets differ in ``d`` shingles, all but ``d``
+    parts are equal, and one of these is among the first ``d + 1`` of both sets in any
+    order that both keep to. The largest parts come first: few other sets hold them.
     """
-    needed = -(-percent * size // 100)
-    listed = np.cumsum(counts - 1.0)
-    best = min((listed[size - needed + m - 1] * (1 + COMPARE_COST / m), m) for m in range(1, min(MAX_SHARED, needed) + 1))
-    return size - needed + best[1], best[1]
+    size, keys = len(found), [np.zeros(0, np.int64)]
+    least = -(-percent * size // 100)
+    if percent < PARTS_FROM:
+        return found[:size - least + 1]
+    hashes = found.view(np.uint64)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes, dtype=np.uint64)])
+    for power in range((least - 1).bit_length(), (size - 1).bit_length() + 1):
+        top = 1 << power
+        most = (100 - percent) * top // percent
+        differing = (100 - percent) * size // percent if size <= top else (100 - percent) * (size + top) // (100 + percent)
+        if not differing:
+            continue
+        parts = most + 3 + most // 8
+        numbers = np.arange(parts, dtype=np.uint64)
+        starts = np.searchsorted(hashes + np.uint64(1 << 63), numbers * np.uint64((1 << 64) // parts + 1))
+        ends = np.append(starts[1:], size)
+        mixed = (sums[ends] - sums[starts] + np.uint64(power)) * np.uint64(0x9E3779B97F4A7C15) + numbers
+        mixed ^= mixed >> np.uint64(29)
+        keys.append(mixed[np.lexsort((mixed, starts - ends))[:differing + 1]].view(np.int64))
+    return np.concatenate(keys)
 
 
 def _common_shingles(docs: DataFrame, words: int) -> DataFrame:
@@ -112,54 +126,44 @@ def _common_shingles(docs: DataFrame, words: int) -> DataFrame:
         F.sum("texts").alias("texts"))
 
 
-def _share_counts(keyed: DataFrame, words: int) -> Broadcast:
+def _share_counts(docs: DataFrame, words: int) -> Broadcast:
     """The ``COMMON`` most common shingles in ascending order and the number of texts with each, on every worker."""
-    common = _common_shingles(keyed, words).orderBy(F.desc("texts"), "shingle").limit(COMMON).toPandas()
+    common = _common_shingles(docs, words).orderBy(F.desc("texts"), "shingle").limit(COMMON).toPandas()
     common = common.sort_values("shingle")
-    return keyed.sparkSession.sparkContext.broadcast((common["shingle"].to_numpy(), common["texts"].to_numpy()))
+    return docs.sparkSession.sparkContext.broadcast((common["shingle"].to_numpy(), common["texts"].to_numpy()))
 
 
 def _counts(found: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """How many texts hold each shingle of ``found``."""
+    """How many texts hold each shingle of ``found``, 0 for rare ones."""
     shingles, texts_with = common
     if not len(shingles):
-        return np.full(len(found), RARE_COUNT)
+        return np.zeros(len(found), np.int64)
     at = np.minimum(np.searchsorted(shingles, found), len(shingles) - 1)
-    return np.where(shingles[at] == found, texts_with[at], RARE_COUNT)
+    return np.where(shingles[at] == found, texts_with[at], 0)
 
 
-def _signatures(keyed: DataFrame, words: int, percent: int, common: Broadcast) -> DataFrame:
-    """For each row the size and hash of its shingle set, its prefix and how typical its shingles are."""
+def _signatures(keyed: DataFrame, words: int, percent: int) -> DataFrame:
+    """For each row the size and hash of its shingle set, the keys of its parts and its sketch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, texts in text_slices(batch.column(2).to_pylist()):
-                sizes, classes, prefixes, demands, typical, parities = [], [], [], [], [], []
+                sizes, classes, keys, parities = [], [], [], []
                 for text in texts:
                     found = shingle_set(text, words)
-                    prefix, demand, weight = found, 0, 0.0
-                    if len(found):
-                        counts = _counts(found, common.value)
-                        order = np.argsort(counts, kind="stable")
-                        length, demand = choose_prefix(counts[order], len(found), percent)
-                        prefix, weight = found[order[:length]], float(np.mean(np.log(counts)))
                     sizes.append(len(found))
                     classes.append(xxhash.xxh3_64_intdigest(found.tobytes()))
-                    prefixes.append(prefix)
-                    demands.append(demand)
-                    typical.append(weight)
+                    keys.append(part_keys(found, percent) if len(found) else found)
                     parities.append(parity_sketch(found))
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(start, len(texts)), batch.column(1).slice(start, len(texts)),
                     pa.array(sizes, pa.int64()), pa.array(np.array(classes, np.uint64).view(np.int64)),
-                    pa.array(prefixes, pa.list_(pa.int64())), pa.array(demands, pa.int32()),
-                    pa.array(typical, pa.float32()), pa.array(parities, pa.list_(pa.int64()))],
-                    names=["doc_id", _ROW, "n_shingles", "class", "prefix", "demand", "typical", "parity"])
+                    pa.array(keys, pa.list_(pa.int64())), pa.array(parities, pa.list_(pa.int64()))],
+                    names=["doc_id", _ROW, "n_shingles", "class", "keys", "parity"])
 
     kind = keyed.schema["doc_id"].dataType.simpleString()
     return keyed.select("doc_id", _ROW, "text").mapInArrow(
-        run, f"doc_id {kind}, {_ROW} bigint, n_shingles bigint, class bigint, prefix array<bigint>, demand int, typical float,"
-             " parity array<bigint>")
+        run, f"doc_id {kind}, {_ROW} bigint, n_shingles bigint, class bigint, keys array<bigint>, parity array<bigint>")
 
 
 def _maybe_in(keys: DataFrame) -> Callable[[Column], Column]:
@@ -219,10 +223,8 @@ def _alike(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Data
 
 
 def _candidates(matches: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share as many prefix shingles as demanded, from one row per shared shingle."""
-    sizes = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
-    return (matches.where(sizes).groupBy("a", "b").agg(F.count("*").alias("shared"), F.min("demand").alias("demand"))
-            .where("shared >= demand").select("a", "b"))
+    """The distinct pairs of ``matches`` whose sizes allow alike sets."""
+    return matches.where(f"least(n_a, n_b) * 100 >= greatest(n_a, n_b) * {percent}").select("a", "b").distinct()
 
 
 def _maybe_alike(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
@@ -237,14 +239,14 @@ def _maybe_alike(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFram
     return pairs.where(f"{apart} * {100 + percent} <= {100 - percent} * (n_a + n_b)").select("a", "b")
 
 
-def _references(open_shingles: DataFrame, classes: DataFrame) -> DataFrame:
-    """(``class``, ``ref``): for each set the most typical of the hubs under its shingles.
+def _references(open_keys: DataFrame, classes: DataFrame) -> DataFrame:
+    """(``class``, ``ref``): for each set the most typical of the hubs under its keys.
 
     A set that is no variant of it stands for itself, and so does one whose
     reference has fewer than ``MANY_VARIANTS``.
     """
-    hubs = open_shingles.groupBy("shingle").agg(F.max(F.struct("typical", "class")).alias("hub"))
-    refs = cut_lineage(open_shingles.join(hubs, "shingle").groupBy("class").agg(F.max("hub").alias("hub")).select(
+    hubs = open_keys.groupBy("key").agg(F.max(F.struct("typical", "class")).alias("hub"))
+    refs = cut_lineage(open_keys.join(hubs, "key").groupBy("class").agg(F.max("hub").alias("hub")).select(
         "class", F.col("hub.class").alias("ref")), "hubs-of-classes")
     variants = cut_lineage(_maybe_alike(refs.select(F.col("class").alias("a"), F.col("ref").alias("b")), classes, VARIANT_PERCENT)
                            .select(F.col("a").alias("class"), F.col("b").alias("ref")), "variants")
@@ -253,21 +255,21 @@ def _references(open_shingles: DataFrame, classes: DataFrame) -> DataFrame:
         "class", F.coalesce("ref", "class").alias("ref"))
 
 
-def _across_references(open_shingles: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs of sets with different references, by the shingles of their prefixes.
+def _across_references(open_keys: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs of sets with different references, by their keys.
 
     References are paired before their members, so members of one reference never meet,
     and only where some of their members have sizes that allow alike sets.
     """
-    refs = open_shingles.groupBy("shingle", "ref").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    one, two = (refs.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("ref", "least", "most"))) for side in "ab")
-    crossed = one.join(two, "shingle").where(
-        f"ref_a < ref_b and most_a * 100 >= least_b * {percent} and most_b * 100 >= least_a * {percent}").select("shingle", "ref_a", "ref_b")
+    refs = open_keys.groupBy("key", "ref").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    one, two = (refs.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("ref", "least", "most"))) for side in "ab")
+    crossed = one.join(two, "key").where(
+        f"ref_a < ref_b and most_a * 100 >= least_b * {percent} and most_b * 100 >= least_a * {percent}").select("key", "ref_a", "ref_b")
     for side in "ab":
-        crossed = crossed.join(open_shingles.select(
-            "shingle", F.col("ref").alias(f"ref_{side}"), F.col("class").alias(side), F.col("n").alias(f"n_{side}"),
-            F.col("demand").alias(f"d_{side}"), F.col("grp").alias(f"g_{side}")), ["shingle", f"ref_{side}"])
-    return _candidates(crossed.where("g_a != g_b").withColumn("demand", F.least("d_a", "d_b")), percent)
+        crossed = crossed.join(open_keys.select(
+            "key", F.col("ref").alias(f"ref_{side}"), F.col("class").alias(side), F.col("n").alias(f"n_{side}"),
+            F.col("grp").alias(f"g_{side}")), ["key", f"ref_{side}"])
+    return _candidates(crossed.where("g_a != g_b"), percent)
 
 
 def _differences(members: DataFrame, texts: DataFrame, words: int, percent: int, common: Broadcast) -> DataFrame:
@@ -327,23 +329,21 @@ def _grouped_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     keyed = docs.select("doc_id", "text").withColumn(_ROW, F.xxhash64("doc_id", "text"))
-    common = _share_counts(keyed, words)
-    rows = cut_lineage(_signatures(keyed, words, percent, common), "shingle-prefixes")
+    rows = cut_lineage(_signatures(keyed, words, percent), "part-keys")
     filled = rows.where("n_shingles > 0")
     classes = cut_lineage(filled.groupBy("class").agg(
-        F.min(_ROW).alias(_ROW), F.min("n_shingles").alias("n"), F.min("demand").alias("demand"),
-        F.min("typical").alias("typical"), F.min("parity").alias("parity")), "shingle-classes")
-    entries = filled.select("class", "prefix").dropDuplicates(["class"]).select("class", F.explode("prefix").alias("shingle"))
+        F.min(_ROW).alias(_ROW), F.min("n_shingles").alias("n"), F.min("parity").alias("parity")), "shingle-classes")
+    entries = filled.select("class", "keys").dropDuplicates(["class"]).select("class", F.explode("keys").alias("key"))
     # A window needs one shuffle of the entries, where counting and joining the counts would need two.
-    holders = Window.partitionBy("shingle")
-    several = F.min("class").over(holders) != F.max("class").over(holders)
-    shared = cut_lineage(entries.withColumn("several", several).where("several").drop("several"), "shared-shingles").join(
-        classes.drop(_ROW, "parity"), "class")
-
-    hubs = shared.groupBy("shingle").agg(F.max(F.struct("typical", "class", "n", "demand")).alias("hub"))
-    with_hub = shared.join(hubs, "shingle").where("class != hub.class").select(
-        F.col("hub.class").alias("a"), F.col("class").alias("b"), F.col("hub.n").alias("n_a"), F.col("n").alias("n_b"),
-        F.least("demand", "hub.demand").alias("demand"))
+    held = cut_lineage(entries.withColumn("holders", F.count("*").over(Window.partitionBy("key"))).where("holders > 1"), "held-keys")
+    # Whole numbers are summed, so that the order of the rows does not change which set is the most typical.
+    typical = held.groupBy("class").agg(F.sum(F.floor(100 * F.log2("holders"))).alias("sum"))
+    shared = cut_lineage(held.drop("holders").join(
+        classes.join(typical, "class").select("class", "n", (F.col("sum") / F.col("n")).alias("typical")), "class"), "shared-keys")
+
+    hubs = shared.groupBy("key").agg(F.max(F.struct("typical", "class", "n")).alias("hub"))
+    with_hub = shared.join(hubs, "key").where("class != hub.class").select(
+        F.col("hub.class").alias("a"), F.col("class").alias("b"), F.col("hub.n").alias("n_a"), F.col("n").alias("n_b"))
     pairs = cut_lineage(_maybe_alike(_candidates(with_hub, percent), classes, percent), "hub-pairs")
     texts = _texts(keyed, pairs, classes)
     links = cut_lineage(_alike(pairs, texts, words, percent), "hub-links")
@@ -351,18 +351,19 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     groups = groups.withColumnRenamed("node", "class")
     grouped = shared.join(groups, "class", "left").withColumn("grp", F.coalesce("component", "class")).drop("component")
-    mixed = grouped.groupBy("shingle").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low != high")
-    apart = cut_lineage(grouped.join(mixed.select("shingle"), "shingle"), "open-shingles")
+    mixed = grouped.groupBy("key").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low != high")
+    apart = cut_lineage(grouped.join(mixed.select("key"), "key"), "open-keys")
     refs = cut_lineage(_references(apart, classes), "references")
     across = cut_lineage(_maybe_alike(_across_references(apart.join(refs, "class"), percent), classes, percent), "pairs-across-references")
 
-    # A set and its reference were compared above, as a set and the hub of one of its shingles.
+    # A set and its reference were compared above, as a set and the hub of one of its keys.
     members = refs.where("class != ref").join(groups, "class", "left").select(
         "class", "ref", F.coalesce("component", "class").alias("grp"))
     split = members.groupBy("ref").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low != high")
     members = cut_lineage(members.join(split.select("ref"), "ref"), "open-references")
     compared = members.select(F.col("class").alias("a"), F.col("ref").alias("b")).union(across)
     texts = _texts(keyed, compared, classes, texts)
+    common = _share_counts(texts, words)
     within = _within_references(cut_lineage(_differences(members, texts, words, percent, common), "differences"), percent)
     within = _maybe_alike(within.distinct(), classes, percent)
     others = cut_lineage(across.union(within).distinct(), "other-pairs")
