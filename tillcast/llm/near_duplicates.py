@@ -40,8 +40,9 @@ PARTS_FROM = 70
 # The most common shingles of the variants, whose counts order their differences: a list of fixed size, so that every
 # worker can hold it. Shingles outside it count as rare. It steers the amount of work only, never the result.
 COMMON = 200_000
-# From this many variants of one text on, describing each by its differences is cheaper than comparing them in pairs.
-MANY_VARIANTS = 16
+# From this many variants of one text on, describing each by its differences is cheaper than comparing their sketches in
+# pairs.
+MANY_VARIANTS = 100
 # Sets less alike than this to their reference have few of its shingles, so their differences to it would say little.
 VARIANT_PERCENT = 50
 # The filter of wanted rows has this many words of 64 bits, 2 MB whatever the size of the corpus.
@@ -242,16 +243,14 @@ def _maybe_alike(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFram
 def _references(open_keys: DataFrame, classes: DataFrame) -> DataFrame:
     """(``class``, ``ref``): for each set the most typical of the hubs under its keys.
 
-    A set that is no variant of it stands for itself, and so does one whose
-    reference has fewer than ``MANY_VARIANTS``.
+    A set that is no variant of it stands for itself.
     """
     hubs = open_keys.groupBy("key").agg(F.max(F.struct("typical", "class")).alias("hub"))
     refs = cut_lineage(open_keys.join(hubs, "key").groupBy("class").agg(F.max("hub").alias("hub")).select(
         "class", F.col("hub.class").alias("ref")), "hubs-of-classes")
     variants = cut_lineage(_maybe_alike(refs.select(F.col("class").alias("a"), F.col("ref").alias("b")), classes, VARIANT_PERCENT)
                            .select(F.col("a").alias("class"), F.col("b").alias("ref")), "variants")
-    many = variants.groupBy("ref").agg(F.count("*").alias("variants")).where(f"variants >= {MANY_VARIANTS}").select("ref")
-    return refs.select("class").join(variants.join(many, "ref"), "class", "left").select(
+    return refs.select("class").join(variants, "class", "left").select(
         "class", F.coalesce("ref", "class").alias("ref"))
 
 
@@ -272,6 +271,14 @@ def _across_references(open_keys: DataFrame, percent: int) -> DataFrame:
     return _candidates(crossed.where("g_a != g_b"), percent)
 
 
+def _in_pairs(members: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs of ``members`` (``class``, ``ref``, ``grp``) with one reference, each listed once."""
+    sized = members.join(classes.select("class", "n"), "class")
+    one, two = (sized.select("ref", *(F.col(c).alias(to) for c, to in (("class", side), ("n", f"n_{side}"), ("grp", f"g_{side}"))))
+                for side in "ab")
+    return _candidates(one.join(two, "ref").where("a < b and g_a != g_b"), percent)
+
+
 def _differences(members: DataFrame, texts: DataFrame, words: int, percent: int, common: Broadcast) -> DataFrame:
     """For each of ``members`` (``class``, ``ref``, ``grp``) what sets it off from its reference.
 
@@ -359,14 +366,17 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     # A set and its reference were compared above, as a set and the hub of one of its keys.
     members = refs.where("class != ref").join(groups, "class", "left").select(
         "class", "ref", F.coalesce("component", "class").alias("grp"))
-    split = members.groupBy("ref").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low != high")
-    members = cut_lineage(members.join(split.select("ref"), "ref"), "open-references")
-    compared = members.select(F.col("class").alias("a"), F.col("ref").alias("b")).union(across)
+    split = members.groupBy("ref").agg(F.min("grp").alias("low"), F.max("grp").alias("high"), F.count("*").alias("variants"))
+    members = cut_lineage(members.join(split.where("low != high").select("ref", "variants"), "ref"), "open-references")
+    few, many = (members.where(f"variants {than} {MANY_VARIANTS}").select("class", "ref", "grp") for than in ("<", ">="))
+    within = cut_lineage(_maybe_alike(_in_pairs(few, classes, percent), classes, percent), "pairs-of-few-variants")
+    direct = across.union(within)
+    compared = many.select(F.col("class").alias("a"), F.col("ref").alias("b")).union(direct)
     texts = _texts(keyed, compared, classes, texts)
     common = _share_counts(texts, words)
-    within = _within_references(cut_lineage(_differences(members, texts, words, percent, common), "differences"), percent)
+    within = _within_references(cut_lineage(_differences(many, texts, words, percent, common), "differences"), percent)
     within = _maybe_alike(within.distinct(), classes, percent)
-    others = cut_lineage(across.union(within).distinct(), "other-pairs")
+    others = cut_lineage(direct.union(within).distinct(), "other-pairs")
     more = cut_lineage(_alike(others, texts, words, percent), "other-links")
     groups = connected_components(cut_lineage(links.union(more), "links"))
 
