@@ -146,6 +146,11 @@ def test_repeated_passages_go_from_all_but_the_first_text(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 3, 4, 5]
 
 
+def test_each_text_is_cut_once(spark, capsys):
+    line_chunks.drop_repeated_passages(spark, doc_frame(spark, [words(1, 60), words(1, 60), words(2, 9)]), "").explain()
+    assert sum("ArrowEvalPython [_cut_out" in line for line in capsys.readouterr().out.split("\n")) == 1
+
+
 def test_short_passages_of_many_words_go_as_a_whole(spark):
     notice = "\n".join(words(100 + i, 30) for i in range(4))
     uneven = "\n".join([words(200, 3), words(201, 40), "", words(202, 45), words(203, 2)])

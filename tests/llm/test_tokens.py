@@ -9,13 +9,14 @@ import weakref
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from llm_docs import doc_frame, words
-from tillcast.llm import packing, token_files
+from tillcast.llm import packing, token_files, toxicity
 from tillcast.llm.bpe import ByteBpe, encode_and_decode
 from tillcast.llm.storage import shared_uri
-from tillcast.llm.units import UnitEncoder, held_for_run, library_encoder, read_vocabulary
+from tillcast.llm.units import UnitEncoder, held_for_run, library_encoder, read_vocabulary, strings, text_slices
 
 
 def library():
@@ -147,3 +148,18 @@ def test_a_worker_holds_the_object_of_one_run_only():
     del first
     assert held_for_run("second", lambda: "other") == "other"
     assert gone() is None
+
+
+def test_counting_features_lets_go_of_an_earlier_encoder():
+    gone = weakref.ref(held_for_run("packing", lambda: ByteBpe(read_vocabulary())))
+    batch = pa.RecordBatch.from_pydict({"text": ["a word", None], "grade": [1, 0]})
+    assert next(toxicity._feature_counts(iter([batch]))).num_rows == 2
+    assert gone() is None
+
+
+def test_texts_of_a_batch_become_strings_slice_by_slice():
+    column = pa.array(["abc", None, "defg", "h"])
+    texts = strings(column)
+    slices = text_slices(texts, limit=5)
+    assert next(slices) == (0, ["abc", "", "defg"])
+    assert next(texts) == "h"

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillcast.llm.units import text_slices
+from tillcast.llm.units import strings, text_slices
 from tillcast.sources.sinks import cut_lineage
 from tillcast.sources.tables import table_path
 
@@ -101,7 +101,7 @@ def _hash(chunk: str) -> int:
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, texts in text_slices(batch.column(2).to_pylist()):
+        for first, texts in text_slices(strings(batch.column(2))):
             found = [(i, *span) for i, text in enumerate(texts, first)
                      for span in {*chunk_spans(text), *run_spans(text)}]
             rows, starts, ends, hashes = zip(*found) if found else ((), (), (), ())
@@ -134,7 +134,7 @@ def _cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
 
 
 @F.pandas_udf(T.StringType())
-def _without(texts: pd.Series, spans: pd.Series) -> pd.Series:
+def _cut_out(texts: pd.Series, spans: pd.Series) -> pd.Series:
     kept = []
     for text, some in zip(texts, spans):
         if some is not None and len(some):
@@ -147,6 +147,10 @@ def _without(texts: pd.Series, spans: pd.Series) -> pd.Series:
     return pd.Series(kept, dtype=object)
 
 
+# Spark would move a filter on the result below it and cut every text twice, with a second worker for each task.
+_without = _cut_out.asNondeterministic()
+
+
 def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages removed from ``text``, and ``removed_chunks`` added.
 

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm.components import connected_components
-from tillcast.llm.units import text_slices
+from tillcast.llm.units import strings, text_slices
 from tillcast.sources.sinks import cut_lineage, stages_removed
 from tillcast.sources.tables import table_path
 
@@ -117,7 +117,7 @@ def _common_shingles(docs: DataFrame, words: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, texts in text_slices(batch.column(0).to_pylist()):
+            for _, texts in text_slices(strings(batch.column(0))):
                 found, counts = np.unique(np.concatenate([shingle_set(t, words) for t in set(texts)]), return_counts=True)
                 often = counts > 2
                 yield pa.RecordBatch.from_arrays([pa.array(found[often]), pa.array(counts[often])],
@@ -148,7 +148,7 @@ def _signatures(keyed: DataFrame, words: int, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, texts in text_slices(batch.column(2).to_pylist()):
+            for start, texts in text_slices(strings(batch.column(2))):
                 sizes, classes, keys, parities = [], [], [], []
                 for text in texts:
                     found = shingle_set(text, words)

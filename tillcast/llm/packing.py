@@ -11,12 +11,12 @@ import uuid
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm.bpe import ByteBpe
-from tillcast.llm.units import held_for_run, read_vocabulary, text_slices
+from tillcast.llm.units import held_for_run, read_vocabulary, strings, text_slices
 from tillcast.sources.sinks import cut_lineage
 from tillcast.sources.tables import table_path
 
@@ -31,12 +31,12 @@ def add_token_counts(docs: DataFrame, vocabulary: str | None = None) -> DataFram
     """Adds ``n_tokens``, the length of the text in tokens of a byte-level BPE vocabulary (0 for null and empty)."""
     shared, this_run = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary)), uuid.uuid4().hex
 
-    @F.pandas_udf("bigint")
-    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("bigint")
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = held_for_run(this_run, lambda: ByteBpe(shared.value))
         for texts in batches:
-            runs = [bpe.encoder.count(some) for _, some in text_slices(texts.tolist())]
-            yield pd.Series(np.concatenate(runs) if runs else np.zeros(0, np.int64))
+            runs = [bpe.encoder.count(some) for _, some in text_slices(strings(texts))]
+            yield pa.array(np.concatenate(runs) if runs else np.zeros(0, np.int64))
 
     return docs.withColumn("n_tokens", count("text"))
 

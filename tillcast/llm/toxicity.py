@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm.units import held_for_run, text_slices
+from tillcast.llm.units import held_for_run, let_go, strings, text_slices
 from tillcast.sources.tables import table_path
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -105,22 +105,19 @@ def fit_ordinal(present: np.ndarray, grades: np.ndarray, levels: int, penalty: f
     return params[:m], params[m] + np.concatenate([[0], np.cumsum(np.exp(params[m + 1:]))])
 
 
-def _feature_counts(texts: DataFrame) -> DataFrame:
-    """For each feature the texts that hold it, by grade."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            grades = batch.column(1).to_pylist()
-            for start, some in text_slices(batch.column(0).to_pylist()):
-                counts: Counter = Counter()
-                for i, text in enumerate(some, start):
-                    counts.update((f, grades[i]) for f in text_features(text))
-                keys = list(counts)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([k[0] for k in keys], pa.string()), pa.array([k[1] for k in keys], pa.int32()),
-                    pa.array([counts[k] for k in keys], pa.int64())], names=["feature", "grade", "texts"])
-
-    return texts.select("text", "grade").mapInArrow(run, "feature string, grade int, texts bigint")
+def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each feature the number of texts that hold it, by grade, in slices of the texts."""
+    let_go()
+    for batch in batches:
+        grades = batch.column(1).to_pylist()
+        for start, some in text_slices(strings(batch.column(0))):
+            counts: Counter = Counter()
+            for i, text in enumerate(some, start):
+                counts.update((f, grades[i]) for f in text_features(text))
+            keys = list(counts)
+            yield pa.RecordBatch.from_arrays([
+                pa.array([k[0] for k in keys], pa.string()), pa.array([k[1] for k in keys], pa.int32()),
+                pa.array([counts[k] for k in keys], pa.int64())], names=["feature", "grade", "texts"])
 
 
 def fit_severity(docs: DataFrame, grades: DataFrame, sample: int = SAMPLE, features: int = FEATURES) -> SeverityModel:
@@ -140,7 +137,8 @@ def fit_severity(docs: DataFrame, grades: DataFrame, sample: int = SAMPLE, featu
         return SeverityModel({}, (30.0,))
     mean = sum(g * n for g, n in levels.items()) / total
     spread = (sum(g * g * n for g, n in levels.items()) / total - mean**2) ** 0.5
-    held = _feature_counts(texts).groupBy("feature").agg(
+    counted = texts.select("text", "grade").mapInArrow(_feature_counts, "feature string, grade int, texts bigint")
+    held = counted.groupBy("feature").agg(
         F.sum("texts").alias("texts"), F.sum(F.col("texts") * F.col("grade")).alias("grades"))
     weight = F.abs(F.col("grades") / F.col("texts") - mean) * F.sqrt("texts") / spread
     # Beginnings of one word that stand in the same texts say the same: the shortest speaks for all.

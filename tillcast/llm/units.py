@@ -12,12 +12,13 @@ import gc
 import json
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, islice
 from pathlib import Path
 from typing import Any, TypeVar
 
 import numpy as np
+import pyarrow as pa
 
 _UNSAFE_SPACE = re.compile(r" (?:\s|\Z)")
 
@@ -41,7 +42,12 @@ def read_vocabulary(path: str | None = None) -> str:
     return Path(tokenizer_file(path)).read_text(encoding="utf-8")
 
 
-def text_slices(texts: list[str | None], limit: int = SLICE_CHARS) -> Iterator[tuple[int, list[str]]]:
+def strings(column: pa.Array) -> Iterator[str | None]:
+    """The strings of ``column`` one by one, so that a whole batch never stands in memory twice."""
+    return (s.as_py() for s in column)
+
+
+def text_slices(texts: Iterable[str | None], limit: int = SLICE_CHARS) -> Iterator[tuple[int, list[str]]]:
     """Runs of consecutive texts of about ``limit`` characters, with the index of the first; null counts as empty."""
     start, size, run = 0, 0, []
     for i, text in enumerate(texts):
@@ -212,6 +218,13 @@ def library_encoder(vocabulary: str) -> UnitEncoder:
     return UnitEncoder(encode_strings, special_tokens(json.loads(vocabulary)), max_units=1_000_000)
 
 
+def let_go() -> None:
+    """Drops what an earlier run has left in this worker, for steps that hold nothing themselves."""
+    if _HELD:
+        _HELD.clear()
+        gc.collect()  # encoders refer to themselves, so they would stay for a long while
+
+
 def held_for_run(run: str, make: Callable[[], Held]) -> Held:
     """What ``make`` returns, shared by the tasks that a worker does for one ``run`` of a job.
 
@@ -219,8 +232,7 @@ def held_for_run(run: str, make: Callable[[], Held]) -> Held:
     a job and holds one such object at a time, so the next run lets go of the last.
     """
     if run not in _HELD:
-        _HELD.clear()
-        gc.collect()  # encoders refer to themselves, so they would stay for a long while
+        let_go()
         _HELD[run] = make()
     return _HELD[run]
 
